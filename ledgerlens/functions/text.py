@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,15 +62,21 @@ def tag_by_quarter(q: Column, keywords=QUARTER_KEYWORDS) -> Column:
     return cond
 
 
-def _normalize(v: str | None) -> str | None:
-    if v is None:
-        return None
-    return re.sub(r"\s+", " ", unicodedata.normalize("NFC", v).lower()).strip()
+def _normalizer_udf():
+    """Build the normaliser as a closure, so workers receive its code without importing this package."""
+
+    def normalize(s: pd.Series) -> pd.Series:
+        import re as _re
+        import unicodedata as _ud
+
+        def one(v):
+            if v is None:
+                return None
+            return _re.sub(r"\s+", " ", _ud.normalize("NFC", v).lower()).strip()
 
+        return s.map(one)
 
-@F.pandas_udf("string")
-def _normalized(s: pd.Series) -> pd.Series:
-    return s.map(_normalize)
+    return F.pandas_udf(normalize, "string")
 
 
 def normalized_value(col: str | Column) -> Column:
@@ -83,4 +86,4 @@ def normalized_value(col: str | Column) -> Column:
     distinct values after aggregating, never to every fact row.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return _normalized(c)
+    return _normalizer_udf()(c)
