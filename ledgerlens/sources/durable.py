@@ -69,3 +69,15 @@ class SnapshotTable:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.version_path(v))
         return v
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a folder as it is, a single file as a glob matching it.
+
+    A file stream source needs a folder or a glob (it lists new files under it); landing data
+    normally arrives as a folder of files, but a one-file dataset is accepted too.
+    """
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
