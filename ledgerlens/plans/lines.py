@@ -40,10 +40,12 @@ def dedup_revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.first_deliveries(revenue_lines(spark, data_dir))
 
 
+# First delivery: earliest loaded_at, then source_file; remaining columns settle exact ties.
+_TIE = "loaded_at, source_file, order_id NULLS FIRST, date NULLS FIRST, region NULLS FIRST, country NULLS FIRST, department NULLS FIRST, product_category NULLS FIRST, customer_segment NULLS FIRST, channel NULLS FIRST, sales_rep NULLS FIRST, revenue NULLS FIRST, cost NULLS FIRST, profit NULLS FIRST, churn_flag NULLS FIRST, csat_score NULLS FIRST, kpi_actual NULLS FIRST, kpi_target NULLS FIRST"
 _FIRST = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, count(*) OVER (PARTITION BY line_id) AS deliveries,
-         row_number() OVER (PARTITION BY line_id ORDER BY loaded_at, source_file) AS rn
+         row_number() OVER (PARTITION BY line_id ORDER BY {_TIE}) AS rn
   FROM revenue_lines) WHERE rn = 1
 """
 DEDUP_REVENUE_LINES_SQL = f"SELECT {_FACT}, deliveries FROM ({_FIRST})"
