@@ -99,22 +99,23 @@ def _text_normalizer():
     return F.pandas_udf(normalize, "string")
 
 
-def metric_classifier(questions: DataFrame, holdout_mod: int = 5, seed: int = 7) -> DataFrame:
+def metric_classifier(questions: DataFrame, holdout_mod: int = 5) -> DataFrame:
     """Learn the meant metric from analyst-reviewed questions and predict it for every question.
 
     Training rows: reviewed questions whose ``question_id mod holdout_mod`` is not 0; the rest
-    are held out. The model (word uni- and bigrams, hashed, into multinomial logistic regression)
-    is fitted and applied on *distinct* normalised texts, then joined back, so equal questions get
-    equal predictions and each text is scored once.
-    Columns: question_id, predicted_metric, in_holdout.
+    are held out. The model is multinomial naive Bayes over hashed word uni- and bigrams, fitted
+    in one pass. Texts are normalised and scored once per *distinct* question and joined back,
+    so equal questions get equal predictions. Columns: question_id, predicted_metric, in_holdout.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 
     norm = _text_normalizer()
-    q = questions.withColumn("text", norm(F.col("question"))).withColumn(
-        "in_holdout", (F.col("question_id") % holdout_mod) == 0)
+    raw = questions.select(F.coalesce("question", F.lit("")).alias("_raw"), "question_id", "question",
+                           "reviewed_metric").withColumn("in_holdout", (F.col("question_id") % holdout_mod) == 0)
+    texts = raw.select("_raw").distinct().withColumn("text", norm(F.col("_raw")))
+    q = raw.join(texts, "_raw")
     train = q.where(F.col("question").isNotNull() & F.col("reviewed_metric").isNotNull() & ~F.col("in_holdout")) \
         .select("text", F.col("reviewed_metric").alias("label_text"))
     stages = [
@@ -124,12 +125,11 @@ def metric_classifier(questions: DataFrame, holdout_mod: int = 5, seed: int = 7)
         HashingTF(inputCol="words", outputCol="tf1", numFeatures=1 << 16),
         HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=1 << 16),
         VectorAssembler(inputCols=["tf1", "tf2"], outputCol="features"),
-        LogisticRegression(maxIter=200, regParam=0.01, elasticNetParam=0.0, family="multinomial"),
+        NaiveBayes(modelType="multinomial", smoothing=0.5),
     ]
     model = Pipeline(stages=stages).fit(train)
     labels = model.stages[0].labels
-    texts = q.select("text").distinct()
     scored = model.transform(texts)
     scored = IndexToString(inputCol="prediction", outputCol="predicted_metric", labels=labels).transform(scored)
-    preds = scored.select("text", "predicted_metric")
-    return q.join(preds, "text", "left").select("question_id", "predicted_metric", "in_holdout")
+    preds = scored.select("_raw", "predicted_metric")
+    return raw.join(preds, "_raw", "left").select("question_id", "predicted_metric", "in_holdout")
