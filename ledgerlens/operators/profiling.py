@@ -118,15 +118,19 @@ def profile_report(df: DataFrame, exact: bool = True) -> DataFrame:
                         F.stddev_samp(x).alias(f"stat__{c}__std"), F.min(x).alias(f"stat__{c}__min"),
                         quart.alias(f"stat__{c}__quart"), F.max(x).alias(f"stat__{c}__max")]
     g = p.agg(*global_aggs)
-    items = [F.struct(F.lit("shape").alias("report"), F.lit("table").alias("item"), F.lit("rows").alias("statistic"),
-                      F.col("rows").alias("value")),
-             F.struct(F.lit("shape"), F.lit("table"), F.lit("columns"), F.lit(float(len(p.columns))))]
-    items += [F.struct(F.lit("nulls"), F.lit(c), F.lit("nulls"), F.col(f"null__{c}")) for c in p.columns]
+
+    def item(report: str, name: str, stat: str, value: Column) -> Column:
+        return F.struct(F.lit(report).alias("report"), F.lit(name).alias("item"), F.lit(stat).alias("statistic"),
+                        value.cast("double").alias("value"))
+
+    items = [item("shape", "table", "rows", F.col("rows")),
+             item("shape", "table", "columns", F.lit(float(len(p.columns))))]
+    items += [item("nulls", c, "nulls", F.col(f"null__{c}")) for c in p.columns]
     for c in NUMERIC_COLUMNS:
         for s in ("count", "mean", "std", "min", "max"):
-            items.append(F.struct(F.lit("summary"), F.lit(c), F.lit(s), F.col(f"stat__{c}__{s}")))
+            items.append(item("summary", c, s, F.col(f"stat__{c}__{s}")))
         for i, s in enumerate(("q25", "q50", "q75")):
-            items.append(F.struct(F.lit("summary"), F.lit(c), F.lit(s), F.get(F.col(f"stat__{c}__quart"), i)))
+            items.append(item("summary", c, s, F.get(F.col(f"stat__{c}__quart"), i)))
     first = g.select(F.inline(F.array(*items)))
 
     europe = F.col("region") == F.lit("Europe")
@@ -154,8 +158,8 @@ def profile_report(df: DataFrame, exact: bool = True) -> DataFrame:
         bit = 1 << (len(dims) - 1 - dims.index(key))
         only_this = (1 << len(dims)) - 1 - bit
         parts.append(grouped.where((F.col("_gid") == only_this) & F.col(key).isNotNull()).select(
-            F.lit(report).alias("report"), F.col(key).alias("item"), F.lit(stat).alias("statistic"),
-            F.col(stat).alias("value")))
+            F.lit(report).alias("report"), F.col(key).cast("string").alias("item"), F.lit(stat).alias("statistic"),
+            F.col(stat).cast("double").alias("value")))
     second = parts[0]
     for x in parts[1:]:
         second = second.unionByName(x)
