@@ -165,3 +165,67 @@ SELECT region, {q.YEAR} AS year, {q.QUARTER} AS quarter, count(*) AS lines,
        count(csat_score) AS csat_count, CAST(sum(csat_score) AS BIGINT) AS csat_sum
 FROM revenue_lines GROUP BY 1, 2, 3
 """
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the correction feed changes: each metric per region and sale quarter before and after.
+
+    "Before" is the de-duplicated landing state, "after" the current corrected state. Keys are
+    joined null-safely, so a group whose every line was voided keeps its "before" values beside
+    null "after" values. Also counts the group's voided and updated lines.
+    Columns: region, year, quarter, metric, before, after, voided_lines, updated_lines.
+    """
+    from ledgerlens.functions.dates import quarter_of, sale_date, year_of
+    from ledgerlens.model import finished, part_aggregates
+
+    model = gv.DEFAULT_MODEL
+    parts = model.parts_for(METRIC_NAMES)
+    lines_df = revenue_lines(spark, data_dir)
+    first = ln.first_deliveries(lines_df, with_count=False)
+    state, _ = ln.merge_corrections(ln.initial_state(first), read_table(spark, data_dir, "line_corrections"))
+    d = sale_date("date")
+    keys = [F.col("region"), year_of(d).alias("year"), quarter_of(d).alias("quarter")]
+    before = first.groupBy(*keys).agg(*part_aggregates(parts)).select(
+        "region", "year", "quarter", *finished(METRIC_NAMES, model))
+    live = state.where(~F.col("voided"))
+    after = live.groupBy(*keys).agg(*part_aggregates(parts)).select(
+        "region", "year", "quarter", *finished(METRIC_NAMES, model))
+    counts = state.groupBy(*keys).agg(
+        F.count_if(F.col("voided")).alias("voided_lines"),
+        F.count_if(~F.col("voided") & F.col("last_correction_id").isNotNull()).alias("updated_lines"))
+    b = before.unpivot(["region", "year", "quarter"], list(METRIC_NAMES), "metric", "before")
+    a = after.unpivot(["region", "year", "quarter"], list(METRIC_NAMES), "metric", "after")
+    on = ["region", "year", "quarter"]
+    cond = [b[k].eqNullSafe(a[k]) for k in on] + [b["metric"] == a["metric"]]
+    ba = b.join(a, cond, "left").select(*[b[k] for k in on], b["metric"], "before", "after")
+    out = ba.join(counts, [ba[k].eqNullSafe(counts[k]) for k in on], "left")
+    return out.select(*[ba[k] for k in on], "metric", "before", "after", "voided_lines", "updated_lines")
+
+
+def _correction_impact_sql() -> str:
+    dims = "region, {y} AS year, {qq} AS quarter".format(y=q.YEAR, qq=q.QUARTER)
+    first = _FIRST.replace("count(*) OVER (PARTITION BY line_id) AS deliveries,", "")
+    unpivot = " UNION ALL ".join(
+        f"SELECT region, year, quarter, '{m}' AS metric, {m} AS v FROM {{t}}" for m in q.METRIC_SQL)
+    return f"""
+WITH first AS ({first}),
+cur AS ({_CURRENT}),
+dec AS (SELECT line_id, lower(action) AS act FROM (
+  SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY corrected_at DESC, correction_id DESC) AS rn
+  FROM line_corrections) WHERE rn = 1),
+b AS (SELECT {dims}, {q.ALL_METRICS} FROM first GROUP BY 1, 2, 3),
+a AS (SELECT {dims}, {q.ALL_METRICS} FROM cur GROUP BY 1, 2, 3),
+bl AS ({unpivot.format(t='b')}),
+al AS ({unpivot.format(t='a')}),
+c AS (SELECT {dims}, count(*) FILTER (WHERE d.act = 'void') AS voided_lines,
+             count(*) FILTER (WHERE d.act = 'update') AS updated_lines
+      FROM first f LEFT JOIN dec d USING (line_id) GROUP BY 1, 2, 3)
+SELECT bl.region, bl.year, bl.quarter, bl.metric, bl.v AS before, al.v AS after, c.voided_lines, c.updated_lines
+FROM bl LEFT JOIN al ON bl.region IS NOT DISTINCT FROM al.region AND bl.year IS NOT DISTINCT FROM al.year
+     AND bl.quarter IS NOT DISTINCT FROM al.quarter AND bl.metric = al.metric
+LEFT JOIN c ON bl.region IS NOT DISTINCT FROM c.region AND bl.year IS NOT DISTINCT FROM c.year
+     AND bl.quarter IS NOT DISTINCT FROM c.quarter
+"""
+
+
+CORRECTION_IMPACT_SQL = _correction_impact_sql()

@@ -266,3 +266,35 @@ FROM c
 """.format(pairs=" UNION ALL ".join(f"SELECT '{d}' AS dimension, {d} AS value FROM revenue_lines"
                                      for d in ("region", "country", "department", "product_category",
                                                "customer_segment", "channel", "sales_rep")))
+
+
+def metric_freshness(spark: SparkSession, data_dir: str, late_after_days: int = 30) -> DataFrame:
+    """How settled each region's sale month is: lines, revenue, the latest load and the late share.
+
+    Rows without a sale date are left out. ``late_revenue_share`` is the revenue of lines that
+    landed more than ``late_after_days`` whole days after their sale date, over the month's revenue
+    (null when that is 0 or null), so dashboards can flag months still filling in.
+    Columns: region, sale_month, lines, revenue, late_revenue_share, last_loaded_at.
+    """
+    fact = revenue_lines(spark, data_dir)
+    d = sale_date("date")
+    late = qa.lag_days() > late_after_days
+    per = fact.where(d.isNotNull()).groupBy("region", F.date_format(d, "yyyy-MM").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("revenue").alias("_rev"),
+        F.sum(F.when(late, F.col("revenue"))).alias("_late"),
+        F.max("loaded_at").alias("last_loaded_at"))
+    return per.select("region", "sale_month", "lines", F.col("_rev").cast("double").alias("revenue"),
+                      F.try_divide(F.coalesce(F.col("_late"), F.lit(0)).cast("double"),
+                                   F.col("_rev").cast("double")).alias("late_revenue_share"),
+                      "last_loaded_at")
+
+
+METRIC_FRESHNESS_SQL = f"""
+SELECT region, strftime({q.SALE_DATE}, '%Y-%m') AS sale_month, count(*) AS lines,
+       CAST(sum(revenue) AS DOUBLE) AS revenue,
+       CASE WHEN sum(revenue) <> 0 THEN CAST(coalesce(sum(revenue) FILTER (WHERE {_LAG} > 30), 0) AS DOUBLE)
+            / CAST(sum(revenue) AS DOUBLE) END AS late_revenue_share,
+       max(loaded_at) AS last_loaded_at
+FROM revenue_lines WHERE {q.SALE_DATE} IS NOT NULL GROUP BY 1, 2
+"""
