@@ -18,13 +18,33 @@ from ledgerlens.functions.dates import sale_date, year_of
 from ledgerlens.sources.durable import committed
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",") -> DataFrame:
-    """Read a CSV with a header row. With no schema, column types are inferred (one extra pass)."""
-    reader = spark.read.option("header", True).option("sep", sep)
+# Timestamps in landing CSVs carry microseconds and an offset; null is written as \N so that an
+# empty string stays an empty string.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+CSV_NULL = "\\N"
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
+             timestamp_format: str = CSV_TIMESTAMP_FORMAT, null_value: str = CSV_NULL) -> DataFrame:
+    """Read a CSV with a header row, keeping every value's white space exactly.
+
+    With no schema, column types are inferred (one extra pass over the files).
+    """
+    reader = (spark.read.option("header", True).option("sep", sep).option("timestampFormat", timestamp_format)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", null_value))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
+def write_csv(df: DataFrame, path: str, sep: str = ",", timestamp_format: str = CSV_TIMESTAMP_FORMAT,
+              null_value: str = CSV_NULL) -> None:
+    """Write rows as CSV with a header that ``csv_scan`` reads back exactly."""
+    (df.write.option("header", True).option("sep", sep).option("timestampFormat", timestamp_format)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", null_value).csv(path))
+
+
 def ingest_once(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` to ``target`` only when no complete table is there; return whether it wrote.
 

@@ -16,7 +16,7 @@ from ledgerlens.operators.profiling import profiled, summary
 from ledgerlens.operators.rollup import IncrementalRollup, rollup_parts
 from ledgerlens.plans import analysis, lines, requests
 from ledgerlens.sources.export import write_json_lines
-from ledgerlens.sources.ingest import csv_scan, ingest_once, ingest_validated
+from ledgerlens.sources.ingest import csv_scan, ingest_once, ingest_validated, write_csv
 from ledgerlens.sources.tables import REVENUE_LINES, revenue_lines
 
 
@@ -46,10 +46,9 @@ def test_validated_ingest_counts_and_prunes(spark, fact):
 
 def test_csv_round_trip(spark, fact):
     folder = tempfile.mkdtemp(prefix="csv-") + "/c"
-    fact.write.option("header", True).csv(folder)
+    write_csv(fact, folder)
     back = csv_scan(spark, folder, schema=REVENUE_LINES)
-    assert back.count() == fact.count()
-    assert back.agg(F.sum("revenue")).first()[0] == fact.agg(F.sum("revenue")).first()[0]
+    assert rows_of(back) == rows_of(fact)
 
 
 def test_json_records_keep_null_keys(spark):
