@@ -71,8 +71,6 @@ def margin_bridge(rows: DataFrame, period: Column, member: Column, p0: str, p1:
     everyone = Window.partitionBy()
     big_r0 = F.sum("revenue_0").over(everyone)
     big_r1 = F.sum("revenue_1").over(everyone)
-    big_p0 = F.sum("_p0").over(everyone)
-    big_p1 = F.sum("_p1").over(everyone)
     out = (per
            .withColumn("margin_0", F.try_divide(F.col("_p0") * 100.0, F.col("revenue_0")))
            .withColumn("margin_1", F.try_divide(F.col("_p1") * 100.0, F.col("revenue_1")))
