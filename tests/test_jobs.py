@@ -133,3 +133,27 @@ def test_share_of_total_sums_to_one(spark, fact):
     per = fact.groupBy("region").agg(F.sum("revenue").cast("double").alias("value"))
     total = an.share_of_total(per, "value").agg(F.sum("share")).first()[0]
     assert total == pytest.approx(1.0)
+
+
+def test_profile_report_agrees_with_single_reports(spark, fact):
+    from ledgerlens.operators import profiling as pr
+
+    report = {(r["report"], r["item"], r["statistic"]): r["value"] for r in pr.profile_report(fact).collect()}
+    assert report[("shape", "table", "rows")] == fact.count()
+    assert report[("shape", "table", "columns")] == 21
+    for r in pr.null_counts(pr.profiled(fact)).collect():
+        assert report[("nulls", r["column_name"], "nulls")] == r["nulls"]
+    for r in pr.summary(pr.profiled(fact)).collect():
+        for s in ("count", "mean", "std", "min", "q25", "q50", "q75", "max"):
+            assert report[("summary", r["column_name"], s)] == pytest.approx(r[s], nan_ok=True)
+    for r in pr.revenue_ranking(fact).collect():
+        assert report[("revenue_by_region", r["region"], "revenue")] == pytest.approx(r["revenue"])
+    for r in pr.mean_row_margin_by_period(fact).collect():
+        assert report[("europe_mean_row_margin", r["year_quarter"], "mean_row_margin")] == pytest.approx(
+            r["mean_row_margin"])
+    for r in pr.churn_by_segment(fact).collect():
+        assert report[("churn_by_segment", r["customer_segment"], "churn_fraction")] == pytest.approx(
+            r["churn_fraction"])
+    for r in pr.attainment_by_department(fact).collect():
+        assert report[("attainment_by_department", r["department"], "attainment")] == pytest.approx(
+            r["attainment_ratio"])
