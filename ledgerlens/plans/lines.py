@@ -41,7 +41,9 @@ def dedup_revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # First delivery: earliest loaded_at, then source_file; remaining columns settle exact ties.
-_TIE = "loaded_at, source_file, order_id NULLS FIRST, date NULLS FIRST, region NULLS FIRST, country NULLS FIRST, department NULLS FIRST, product_category NULLS FIRST, customer_segment NULLS FIRST, channel NULLS FIRST, sales_rep NULLS FIRST, revenue NULLS FIRST, cost NULLS FIRST, profit NULLS FIRST, churn_flag NULLS FIRST, csat_score NULLS FIRST, kpi_actual NULLS FIRST, kpi_target NULLS FIRST"
+_TIE = ", ".join(["loaded_at", "source_file"] + [f"{c} NULLS FIRST" for c in (
+    "order_id", "date", "region", "country", "department", "product_category", "customer_segment", "channel",
+    "sales_rep", "revenue", "cost", "profit", "churn_flag", "csat_score", "kpi_actual", "kpi_target")])
 _FIRST = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, count(*) OVER (PARTITION BY line_id) AS deliveries,
