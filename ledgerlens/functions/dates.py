@@ -47,3 +47,21 @@ def with_sale_parts(df, col: str = "date"):
     return df.withColumn("sale_date", d).withColumn("year", year_of(F.col("sale_date"))).withColumn(
         "quarter", quarter_of(F.col("sale_date"))
     )
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def utc_midnight(d: Column) -> Column:
+    """The instant 00:00 UTC of a date, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(d).cast("long") * F.lit(86_400))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def utc_month(ts: Column) -> Column:
+    """``yyyy-MM`` of an instant in UTC."""
+    return F.date_format(utc_date(ts), "yyyy-MM")

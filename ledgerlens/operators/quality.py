@@ -63,7 +63,7 @@ LAG_BUCKETS = ((1, "0-1"), (7, "2-7"), (30, "8-30"), (180, "31-180"))
 def lag_days(date_col: str = "date", loaded_col: str = "loaded_at"):
     """Whole days, rounded down, from the sale date at 00:00 UTC to the load time."""
     d = sale_date(date_col)
-    micros = F.unix_micros(F.col(loaded_col)) - F.unix_micros(F.to_timestamp(d))
+    micros = F.unix_micros(F.col(loaded_col)) - F.unix_date(d).cast("long") * F.lit(86_400_000_000)
     return F.floor(micros / F.lit(86_400_000_000))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import sale_date
+from ledgerlens.functions.dates import sale_date, utc_midnight
 from ledgerlens.sources.durable import SnapshotTable
 from ledgerlens.streaming.landing import ingest_stream
 
@@ -54,7 +54,7 @@ class MergedTotals:
 
 def counted_condition(loaded_at: Column, sale: Column, days: int = LATE_AFTER_DAYS) -> Column:
     """A line counts if it has a sale date and landed at most ``days`` after it (00:00 UTC)."""
-    return sale.isNotNull() & (loaded_at <= F.to_timestamp(sale) + F.expr(f"INTERVAL {days} DAYS"))
+    return sale.isNotNull() & (loaded_at <= utc_midnight(sale) + F.expr(f"INTERVAL {days} DAYS"))
 
 
 def daily_revenue_stream(spark: SparkSession, landing: str, root: str, files_per_trigger: int | None = None):
