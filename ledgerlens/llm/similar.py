@@ -4,10 +4,10 @@ The result is exact: every two documents whose sets of n-grams are similar enoug
 component. No step lists all pairs of a group.
 
 1. Documents with equal sets become one.
-2. Two similar sets share one of their first few n-grams in any common order. The order puts
+2. Two similar sets share a known number of their first n-grams in any common order. The order puts
    n-grams that many documents have last, so shared lines and passages bring few documents together.
 3. Each set belongs to the group of its most typical relative. The token-group matrix says in which groups
-   an n-gram occurs, and so which groups a set has to look at.
+   an n-gram occurs; a set looks only at groups that have enough of its first n-grams.
 4. A set is first compared with the typical member of such a group: all that are similar to it are connected.
    The others look at all sets that came to the group, block by block: the union of a block's
    n-grams bounds the similarity with any of its sets, and only blocks that can qualify are opened.
@@ -101,8 +101,17 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _first(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many n-grams a set of n can have that a similar one lacks, and one more."""
+    return n - -(-percent * n // 100) + 1
+
+
 def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of each document: the size of its set, two checksums of it, its first n-grams, and how many are its more or less own."""
+    """Of each document: the size of its set, two checksums of it, its first n-grams (head), how many of
+    these a similar set has at least (need), and how many n-grams aren't frequent (own).
+
+    Sets that differ in fewer than p n-grams share one of their first p, and k of their first p + k - 1.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,16 +122,17 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 row = np.repeat(np.arange(b - a), n)
                 common = often[np.searchsorted(often, h)] == h
                 order = np.lexsort((h, common, row))
-                first = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
+                first = np.where(n > 0, _first(n, percent) + _first(n, percent) // 3, 0)
+                need = _first(-(-percent * n // 100), percent) // 3 + 1  # of the smallest similar set
                 head = np.arange(len(h)) - at[:-1][row] < first[row]
                 sums = [np.append(np.uint64(0), np.add.accumulate(mixed(h ^ np.uint64(k)))) for k in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(n), *[pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64)) for s in sums],
-                     pa.array(np.bincount(row[~common], minlength=b - a)), _lists(h[order][head], np.append(0, np.cumsum(first)))],
-                    names=["doc_id", "n", "key_1", "key_2", "own", "head"])
+                     pa.array(np.bincount(row[~common], minlength=b - a)), pa.array(need), _lists(h[order][head], np.append(0, np.cumsum(first)))],
+                    names=["doc_id", "n", "key_1", "key_2", "own", "need", "head"])
 
     return stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n long, key_1 long, key_2 long, own long, head array<long>"), "shingle-sketches")
+        run, "doc_id long, n long, key_1 long, key_2 long, own long, need long, head array<long>"), "shingle-sketches")
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -179,18 +189,21 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
     """Links (a, b) that connect all similar ones among distinct sets (node, n, own, head)."""
     same = Window.partitionBy("shingle")
     typical = F.struct((F.col("own") / F.col("n")).alias("share"), "node")
-    shared = stored(sets.select("node", typical.alias("typical"), F.explode("head").alias("shingle"))
+    shared = stored(sets.select("node", "need", typical.alias("typical"), F.explode("head").alias("shingle"))
                     .withColumn("leader", F.min("typical").over(same)).withColumn("last", F.max("typical").over(same))
-                    .where("leader < last").select("shingle", "node", "leader"), "shared-shingles")
+                    .where("leader < last").select("shingle", "node", "need", "typical"), "shared-shingles")
+    likely = shared.groupBy("node").agg(F.count(F.lit(1)).alias("found"), F.first("need").alias("need")).where("found >= need").select("node")
+    shared = stored(shared.join(likely, "node").withColumn("leader", F.min("typical").over(same)).drop("typical"), "likely-shingles")
     homes = stored(shared.groupBy("node").agg(F.min("leader")["node"].alias("home")), "shingle-groups")
     matrix = shared.select("shingle", "node").join(homes, "node").select("shingle", "home").distinct()
-    visits = shared.select("shingle", "node").join(matrix, "shingle").select("node", "home").distinct().where("node != home")
-    named = homes.select("node").unionByName(homes.select(F.col("home").alias("node"))).distinct()
+    visits = stored(shared.join(matrix, "shingle").groupBy("node", "home").agg(F.count(F.lit(1)).alias("found"), F.first("need").alias("need"))
+                    .where("found >= need AND node != home").select("node", "home"), "shingle-visits")
+    named = visits.select("node").unionByName(visits.select(F.col("home").alias("node"))).distinct()
     full = stored(shingle_sets(docs.join(named, docs["doc_id"] == named["node"], "left_semi"), words).dropDuplicates(["node"]), "shingle-sets")
     other = full.select(F.col("node").alias("home"), F.col("shingles").alias("typical"))
     both = F.size(F.array_intersect("shingles", "typical"))
     met = stored(visits.join(full, "node").join(other, "home").select(
-        "node", "home", F.size("shingles").alias("n"), _enough(both, F.size("shingles"), F.size("typical"), percent).alias("linked")), "shingle-visits")
+        "node", "home", F.size("shingles").alias("n"), _enough(both, F.size("shingles"), F.size("typical"), percent).alias("linked")), "shingle-meetings")
     # All that met a typical member, in blocks of about one size; those unlike it visit the blocks of their own size.
     members = met.select("home", "node", "n")
     unlike = met.where("NOT linked").select("home", F.col("node").alias("visitor"), F.col("n").alias("visitor_n"))
@@ -200,17 +213,20 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
     blocks = dealt.groupBy("home", "level", "part").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("only"))
     near = unlike.withColumn("level", F.explode(F.array(*[_level("visitor_n", percent) + k for k in (-1, 0, 1)])))
     calls = near.join(blocks, ["home", "level"]).where("size > 1 OR only != visitor").select("home", "level", "part", F.col("visitor").alias("node"))
-    asked = dealt.join(calls.select("home", "level", "part").distinct(), ["home", "level", "part"], "left_semi")
+    block = ["home", "level", "part"]
+    turns = calls.groupBy(*block).agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("turns"))  # many visitors come in turns
+    asked = dealt.join(turns, block).select(*block, "node", F.explode(F.sequence(F.lit(1), "turns")).alias("turn"))
+    calls = calls.join(turns, block).select(*block, "node", (F.pmod(F.xxhash64("node"), "turns") + 1).cast("int").alias("turn"))
     rows = asked.withColumn("visits", F.lit(False)).unionByName(calls.withColumn("visits", F.lit(True))).join(full, "node")
 
-    def run(block: pa.Table) -> pa.Table:
-        nodes, visits = block.column("node").to_numpy(), block.column("visits").to_numpy()
-        own = [np.asarray(s.values.to_numpy()).view(np.uint64) for s in block.column("shingles")]
+    def run(rows: pa.Table) -> pa.Table:
+        nodes, visits = rows.column("node").to_numpy(), rows.column("visits").to_numpy()
+        own = [np.asarray(s.values.to_numpy()).view(np.uint64) for s in rows.column("shingles")]
         at, calling = np.flatnonzero(~visits), np.flatnonzero(visits)
         links = open_block(nodes[at], [own[k] for k in at], nodes[calling], [own[k] for k in calling], percent) if len(at) else []
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
-    opened = rows.groupBy("home", "level", "part").applyInArrow(run, "a long, b long")
+    opened = rows.groupBy(*block, "turn").applyInArrow(run, "a long, b long")
     return met.where("linked").select(F.col("node").alias("a"), F.col("home").alias("b")).unionByName(opened)
 
 
@@ -219,7 +235,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     each = sketches(docs, words, percent)
     keys = ["n", "key_1", "key_2"]
     sets = stored(each.where("n > 0 AND doc_id IS NOT NULL").groupBy(*keys).agg(
-        F.min("doc_id").alias("node"), F.first("own").alias("own"), F.first("head").alias("head")), "distinct-sets")
+        F.min("doc_id").alias("node"), F.first("own").alias("own"), F.first("need").alias("need"), F.first("head").alias("head")), "distinct-sets")
     found = components(similar_sets(sets, docs, words, percent))
     named = sets.join(found, "node", "left").select(*keys, F.coalesce("component", "node").alias("component"))
     return each.select("doc_id", *keys).join(named, keys, "left").select(
