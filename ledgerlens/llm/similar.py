@@ -210,9 +210,14 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
     crowd = members.groupBy("home").agg(F.count(F.lit(1)).alias("crowd"))
     dealt = members.join(crowd, "home").join(unlike.select("home").distinct(), "home", "left_semi").select(
         "home", "node", _level("n", percent).alias("level"), F.pmod(F.xxhash64("node"), F.ceil(F.col("crowd") / BLOCK)).cast("int").alias("part"))
-    blocks = dealt.groupBy("home", "level", "part").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("only"))
-    near = unlike.withColumn("level", F.explode(F.array(*[_level("visitor_n", percent) + k for k in (-1, 0, 1)])))
-    calls = near.join(blocks, ["home", "level"]).where("size > 1 OR only != visitor").select("home", "level", "part", F.col("visitor").alias("node"))
+    # The same bound as for groups, now for blocks: enough first n-grams must be with others in the block.
+    holds = dealt.join(shared, "node").groupBy("home", "level", "part", "shingle").agg(F.count(F.lit(1)).alias("owners"), F.min("node").alias("owner"))
+    asks = unlike.join(shared, F.col("visitor") == F.col("node")).select(
+        "home", "visitor", "need", "shingle", _level("visitor_n", percent).alias("visitor_level"))
+    calls = (asks.join(holds, ["home", "shingle"]).where("abs(level - visitor_level) <= 1 AND (owners > 1 OR owner != visitor)")
+             .groupBy("home", "level", "part", "visitor").agg(F.count(F.lit(1)).alias("found"), F.first("need").alias("need"))
+             .where("found >= need").select("home", "level", "part", F.col("visitor").alias("node")))
+    calls = stored(calls, "shingle-calls")
     block = ["home", "level", "part"]
     turns = calls.groupBy(*block).agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("turns"))  # many visitors come in turns
     asked = dealt.join(turns, block).select(*block, "node", F.explode(F.sequence(F.lit(1), "turns")).alias("turn"))
@@ -234,8 +239,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """doc_id, n_shingles and component_id (the smallest id among all that links lead to) of each document."""
     each = sketches(docs, words, percent)
     keys = ["n", "key_1", "key_2"]
-    sets = stored(each.where("n > 0 AND doc_id IS NOT NULL").groupBy(*keys).agg(
-        F.min("doc_id").alias("node"), F.first("own").alias("own"), F.first("need").alias("need"), F.first("head").alias("head")), "distinct-sets")
+    sets = each.where("n > 0 AND doc_id IS NOT NULL").groupBy(*keys).agg(
+        F.min("doc_id").alias("node"), F.first("own").alias("own"), F.first("need").alias("need"), F.first("head").alias("head"))
     found = components(similar_sets(sets, docs, words, percent))
     named = sets.join(found, "node", "left").select(*keys, F.coalesce("component", "node").alias("component"))
     return each.select("doc_id", *keys).join(named, keys, "left").select(
