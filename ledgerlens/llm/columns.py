@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from ledgerlens.session import job_folder
 
 
+#: Folders written by this process.
+_STORED: set[str] = set()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read again.
 
@@ -23,7 +27,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STORED.update(file.rsplit("/", 1)[0] for file in table.inputFiles())
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` has written in this run and nothing reads any more."""
+    context = table.sparkSession.sparkContext
+    for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+        if folder in _STORED:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            _STORED.discard(folder)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -72,9 +72,9 @@ def _buckets(parts: list[str], bits: int) -> tuple[list[np.ndarray], np.ndarray]
     kept = np.cumsum(~repeated) - 1
     starts, codes = kept[starts], codes[~repeated].astype(np.uint64)
     ends = np.append(starts[1:], len(codes))
-    out, h = [], np.zeros(len(codes), np.uint64)
+    out, h, following = [], np.zeros(len(codes), np.uint64), np.append(codes, np.zeros(max(ORDERS), np.uint64))
     for n in range(1, max(ORDERS) + 1):
-        h = h * np.uint64(0x9E3779B97F4A7C15) + np.append(codes[n - 1 :], np.zeros(n - 1, np.uint64))
+        h = h * np.uint64(0x9E3779B97F4A7C15) + following[n - 1 : n - 1 + len(codes)]
         if n in ORDERS:
             bucket = ((h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - bits)).astype(np.int32)
             if n == 1:

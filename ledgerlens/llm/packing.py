@@ -27,8 +27,9 @@ from tokenizers import Tokenizer
 SEQUENCE = 1024
 END = 2
 BLOCK_CHARS = 32_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000
 SLICE_CHARS = 4_000_000
+MARKS = ".,;:!?"
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 
 
@@ -42,6 +43,7 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[str, bytes] = {}
+        self.marks = dict(zip(MARKS, self._encode(list(MARKS))))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -61,8 +63,12 @@ class WordTokenizer:
         needed = set().union(*[words[1:] for words in split if words])
         new = list(needed - self.words.keys())
         if len(self.words) + len(new) > CACHED_WORDS:
-            self.words = {w: ids for w, ids in self.words.items() if w in needed}
-        self.words.update(zip(new, self._encode([" " + w for w in new])))
+            self.words, new = {}, list(needed)
+        # A mark after letters is a token of its own, so "word," takes the ids of "word" and of ",".
+        marked = [w for w in new if w[-1:] in self.marks and w[:-1].isalpha()]
+        plain = list({w[:-1] for w in marked}.union(new).difference(marked) - self.words.keys())
+        self.words.update(zip(plain, self._encode([" " + w for w in plain])))
+        self.words.update((w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked)
         heads = iter(self._encode([t if words is None else words[0] for t, words in zip(texts, split)]))
         for words in split:
             yield next(heads) + (b"".join(map(self.words.__getitem__, words[1:])) if words else b"")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.columns import mixed, slices, stored, utf8
+from ledgerlens.llm.columns import discard, mixed, slices, stored, utf8
 
 LENGTH = 50
 GRAM = 16
@@ -42,10 +42,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tup
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none, none
-    word = data.astype(np.uint64)
-    for have in (1, 2, 4):
-        word = word[:-have] | word[have:] << np.uint64(8 * have)
-    least = mixed(mixed(word[: len(word) - GRAM + 8]) + word[GRAM - 8 :])
+    least = _grams(_words(data))
     have, grams = 1, length - GRAM + 1
     while 2 * have <= grams:
         least = np.minimum(least[:-have], least[have:])
@@ -61,6 +58,37 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tup
     return row[start], start - offsets[row[start]], count.astype(np.int64), least[start].view(np.int64)
 
 
+def _grams(word: np.ndarray) -> np.ndarray:
+    """Hash of the ``GRAM`` bytes from each place on, given the eight bytes from each place on."""
+    return mixed(mixed(word[: len(word) - GRAM + 8]) + word[GRAM - 8 :])
+
+
+def _words(data: np.ndarray) -> np.ndarray:
+    word = data.astype(np.uint64)
+    for have in (1, 2, 4):
+        word = word[:-have] | word[have:] << np.uint64(8 * have)
+    return word
+
+
+def may_match(pieces: list[bytes], anchors: np.ndarray) -> np.ndarray:
+    """False for segments that can't share a string with another segment of their anchor.
+
+    Of the bytes around an anchor at least 17 on one side belong to the string: 16 of them must agree.
+    """
+    sizes = np.array([len(p) for p in pieces])
+    word = _words(np.frombuffer(b"".join(pieces) + bytes(4 * GRAM), np.uint8))
+    piece = np.repeat(np.arange(len(pieces)), sizes)
+    begin, end = np.cumsum(sizes) - sizes, np.cumsum(sizes)
+    at = np.flatnonzero(_grams(word)[: len(piece)].view(np.int64) == anchors[piece])
+    owner, out = piece[at], np.zeros(len(pieces), bool)
+    for side, near in ((-GRAM, at - GRAM >= begin[owner]), (GRAM, at + 2 * GRAM <= end[owner])):
+        place, of = at[near] + side, owner[near]
+        key = mixed(mixed(word[place]) + mixed(word[place + 8] ^ anchors[of].view(np.uint64)))
+        _, group, count = np.unique(key, return_inverse=True, return_counts=True)
+        out[of[count[group] > 1]] = True
+    return out
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = utf8(batch.column(1))
@@ -176,6 +204,8 @@ def _owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alone = new & np.append(new[1:], True)
         lists = [[(0, int(n), int(o))] for n, o in zip(count, owner)]
         several = np.flatnonzero(~alone)
+        if len(several):
+            several = several[may_match([texts[r] for r in several], anchor[several])]
         if len(several):
             for row, best in zip(several, smallest_owner([texts[r] for r in several], owner[several])):
                 cut = [0, *(np.flatnonzero(best[1:] != best[:-1]) + 1).tolist(), len(best)]
@@ -207,14 +237,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         docs.join(shared, "doc_id").select("doc_id", "text", "anchors", F.xxhash64("text").alias("text_key"))
         .mapInArrow(_shared_segments, "anchor long, doc_id long, text_key long, start long, segment binary")
         .withColumn("segment_key", F.xxhash64("segment")), "shared-segments")
-    distinct = found.groupBy("anchor", "segment_key").agg(F.min("doc_id").alias("owner"), F.first("segment").alias("segment"))
-    owned = (distinct.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "segment_key", "owner", "segment")
-             .mapInArrow(_owned, _FOUND))
+    distinct = stored(found.groupBy("anchor", "segment_key").agg(F.min("doc_id").alias("owner"), F.first("segment").alias("segment")), "distinct-segments")
+    owned = stored(distinct.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "segment_key", "owner", "segment")
+                   .mapInArrow(_owned, _FOUND), "owned-segments")
     parts = (found.select("anchor", "segment_key", "doc_id", "text_key", "start").join(owned, ["anchor", "segment_key"])
              .select("doc_id", "text_key", "start", F.filter("parts", lambda p: p["owner"] < F.col("doc_id")).alias("parts")).where(F.size("parts") > 0))
     spans = parts.select("doc_id", "text_key", F.explode("parts").alias("part"), "start").select(
         "doc_id", "text_key", F.struct((F.col("start") + F.col("part.at")).alias("begin"), (F.col("start") + F.col("part.to") + LENGTH - 1).alias("end")).alias("span"))
-    return stored(spans.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans")), "repeated-spans")
+    spans = stored(spans.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans")), "repeated-spans")
+    for table in (shared, found, distinct, owned):
+        discard(table)
+    return spans
 
 
 def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, int, int]:
