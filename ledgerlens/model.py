@@ -120,8 +120,9 @@ class SemanticModel:
         return list(self.dimensions)
 
     def extended(self) -> SemanticModel:
-        """The model plus the proposed metrics (gross margin)."""
-        return SemanticModel({**self.metrics, **_extended_metrics()}, self.dimensions)
+        """The model plus the proposed names: gross margin, and continent for rows ``with_continent``."""
+        continent = {"continent": Dimension("continent", lambda: F.col("continent"))}
+        return SemanticModel({**self.metrics, **_extended_metrics()}, {**self.dimensions, **continent})
 
     def metric(self, name: str) -> Metric:
         if name not in self.metrics:
@@ -156,6 +157,11 @@ def with_dimensions(df: DataFrame, names: Iterable[str], model: SemanticModel =
     return df
 
 
+def with_continent(fact: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Fact rows with the continent of their country (exact name; null if the lookup lacks it)."""
+    return fact.join(lookup.select("country", "continent"), "country", "left")
+
+
 def part_aggregates(parts: Iterable[str]) -> list[Column]:
     """Aggregates computing the given parts over fact rows."""
     return [PARTS[p]().alias(p) for p in parts]

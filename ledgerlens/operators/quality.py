@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import sale_date
 from ledgerlens.functions.text import normalized_value
 from ledgerlens.model import STORED_DIMENSIONS
-from ledgerlens.operators.joins import broadcast_if_small
 
 
 def dimension_value_audit(df: DataFrame, dims: Sequence[str] = STORED_DIMENSIONS) -> DataFrame:
@@ -82,7 +81,7 @@ def continent_lookup_gaps(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Country values that the country lookup does not know exactly, with rows and revenue."""
     per = df.where(F.col("country").isNotNull()).groupBy("country").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast("double").alias("revenue"))
-    return per.join(broadcast_if_small(lookup.select("country")), "country", "left_anti")
+    return per.join(lookup.select("country"), "country", "left_anti")
 
 
 def loss_lines_by(df: DataFrame, by: str = "product_category") -> DataFrame:

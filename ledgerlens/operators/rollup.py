@@ -8,8 +8,6 @@ A processed increment is recognised by the mark, so re-running it changes nothin
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,23 +52,24 @@ class IncrementalRollup:
         self.spark = spark
         self.table = SnapshotTable(spark, f"{root}/parts")
 
-    def mark(self) -> dt.datetime | None:
+    def mark(self) -> int | None:
+        """The latest processed ``loaded_at`` in microseconds since 1970 UTC."""
         cur = self.table.read()
-        return None if cur is None else cur.agg(F.max("processed_to")).first()[0]
+        return None if cur is None else cur.agg(F.unix_micros(F.max("processed_to"))).first()[0]
 
-    def process(self, landing: DataFrame, upto: dt.datetime) -> bool:
-        """Merge the rows with mark < loaded_at <= ``upto``; return whether anything changed."""
+    def process(self, landing: DataFrame, upto: int) -> bool:
+        """Merge the rows with mark < loaded_at <= ``upto`` (microseconds since 1970 UTC); return whether anything changed."""
         mark = self.mark()
         if mark is not None and upto <= mark:
             return False
-        new = landing.where(F.col("loaded_at") <= F.lit(upto))
+        new = landing.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upto)))
         if mark is not None:
-            new = new.where(F.col("loaded_at") > F.lit(mark))
+            new = new.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
         inc = rollup_parts(new)
         current = self.table.read()
         merged = inc if current is None else merge_parts(current.drop("processed_to"), inc)
         self.table.commit(merged.select(*ROLLUP_KEYS, *COUNT_PARTS, *DECIMAL_PARTS,
-                                        F.lit(upto).cast("timestamp").alias("processed_to")))
+                                        F.timestamp_micros(F.lit(upto)).alias("processed_to")))
         return True
 
     def result(self) -> DataFrame:

@@ -100,12 +100,10 @@ def corrected_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 CORRECTED_METRIC_TOTALS_SQL = f"SELECT {q.ALL_METRICS} FROM ({_CURRENT})"
 
 
-def ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the durable fact table from the landing rows only if absent; run twice, read back."""
-    target = f"{job_folder(spark, 'ingest_once')}/revenue_lines"
-    landing = revenue_lines(spark, data_dir)
-    write_once(landing, target)
-    write_once(landing, target)
+def ingest_once(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Create the durable fact table from the landing rows only if the ``state`` folder has none; read it back."""
+    target = f"{state or job_folder(spark, 'ingest_once')}/revenue_lines"
+    write_once(revenue_lines(spark, data_dir), target)
     return spark.read.parquet(target).select(*FACT_COLUMNS)
 
 
@@ -118,7 +116,7 @@ INGESTED_COLUMNS = ["line_id", "order_id", "sale_date", "year"] + [
 def ingest_revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate landing rows by a declared schema, quarantine rejects, write accepted rows by year."""
     root = job_folder(spark, "ingest_revenue_lines")
-    report = ingest_validated(revenue_lines(spark, data_dir), f"{root}/revenue_lines", f"{root}/quarantine")
+    report = ingest_validated(revenue_lines(spark, data_dir), f"{root}/revenue_lines", f"{root}/quarantine", f"{root}/counts")
     return read_ingested(spark, report.table, INGESTED_COLUMNS)
 
 
@@ -139,22 +137,23 @@ def export_metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(folder).withColumnRenamed("value", "record")
 
 
-def incremental_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_metric_rollup(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Roll up additive parts per region and sale quarter, one load-year increment at a time.
 
-    Increments end at each new year of ``loaded_at``; the last one is processed twice to show
-    that a processed increment changes nothing.
+    Increments end at each new year (UTC) of ``loaded_at``. With the ``state`` folder of an earlier
+    call, only rows loaded since then are read into the rollup.
     """
     landing = revenue_lines(spark, data_dir)
-    span = landing.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
-    rollup = IncrementalRollup(spark, job_folder(spark, "incremental_metric_rollup"))
+    span = landing.agg(F.unix_micros(F.min("loaded_at")).alias("lo"), F.unix_micros(F.max("loaded_at")).alias("hi")).first()
+    rollup = IncrementalRollup(spark, state or job_folder(spark, "incremental_metric_rollup"))
     if span["lo"] is None:
         return rollup.result() if rollup.table.read() is not None else spark.createDataFrame(
             [], "region string, year bigint, quarter bigint, lines bigint, revenue double, cost double, "
                 "profit double, kpi_actual double, kpi_target double, churn_count bigint, churn_sum bigint, "
                 "csat_count bigint, csat_sum bigint")
-    bounds = [dt.datetime(y + 1, 1, 1) for y in range(span["lo"].year, span["hi"].year)] + [span["hi"]]
-    for b in bounds + [bounds[-1]]:
+    years = [dt.datetime.fromtimestamp(span[k] // 1_000_000, dt.timezone.utc).year for k in ("lo", "hi")]
+    bounds = [int(dt.datetime(y + 1, 1, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 for y in range(*years)]
+    for b in [*bounds, span["hi"]]:
         rollup.process(landing, b)
     return rollup.result()
 

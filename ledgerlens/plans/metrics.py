@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.model import DEFAULT_MODEL, METRIC_NAMES
 from ledgerlens.operators import governed as gv
-from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.plans import sqltext as q
 from ledgerlens.sources.tables import read_table, revenue_lines
 
@@ -194,13 +193,12 @@ FROM revenue_lines GROUP BY 1 ORDER BY 1 NULLS LAST
 def revenue_with_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per continent via the country lookup (exact country match; null if unknown).
 
-    Revenue is summed per country first, so the join sees one row per distinct country; the
-    fixed lookup is broadcast after a row-count check.
+    Revenue is summed per country first, so the join sees one row per distinct country.
     """
     fact = revenue_lines(spark, data_dir)
     lookup = read_table(spark, data_dir, "country_continents").select("country", "continent")
     by_country = fact.groupBy("country").agg(F.sum("revenue").alias("revenue_sum"))
-    joined = by_country.join(broadcast_if_small(lookup), "country", "left")
+    joined = by_country.join(lookup, "country", "left")
     return joined.groupBy("continent").agg(F.sum("revenue_sum").cast("double").alias("revenue"))
 
 

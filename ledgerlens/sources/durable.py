@@ -3,7 +3,8 @@
 ``SnapshotTable`` keeps each committed state of a table as a numbered version folder
 (``v=000001``, ``v=000002``, ...). A commit writes the next version through Spark's file
 commit protocol, so readers only ever see complete versions, and a job may read the current
-version while writing the next one. Old versions are kept; nothing is deleted.
+version while writing the next one. A version that was cut short is never read, and the next
+commit takes a higher number. Old versions are kept; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when readers would find something at ``path``, completely written or not."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
+
+
 class SnapshotTable:
     """A table whose states are immutable, numbered version folders under ``root``."""
 
@@ -51,6 +58,12 @@ class SnapshotTable:
     def version_path(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
 
+    def _next_version(self) -> int:
+        """One more than every version folder, half-written ones included: those are passed over."""
+        fs, p = _fs(self.spark, self.root)
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        return max([int(n[2:]) for n in names if n.startswith("v=")], default=0) + 1
+
     def current_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
@@ -63,7 +76,7 @@ class SnapshotTable:
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
-        v = (self.current_version() or 0) + 1
+        v = self._next_version()
         w = df.write.mode("errorifexists")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import sale_date, year_of
-from ledgerlens.sources.durable import committed
+from ledgerlens.sources.durable import committed, has_data
 
 
 # Timestamps in landing CSVs carry microseconds and an offset; null is written as \N so that an
@@ -28,11 +28,13 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              timestamp_format: str = CSV_TIMESTAMP_FORMAT, null_value: str = CSV_NULL) -> DataFrame:
     """Read a CSV with a header row, keeping every value's white space exactly.
 
+    Values may be quoted and then hold separators, line breaks and doubled quotes.
+
     With no schema, column types are inferred (one extra pass over the files).
     """
     reader = (spark.read.option("header", True).option("sep", sep).option("timestampFormat", timestamp_format)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", null_value))
+              .option("nullValue", null_value).option("quote", '"').option("escape", '"').option("multiLine", True))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -42,17 +44,21 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", timestamp_format: str =
     """Write rows as CSV with a header that ``csv_scan`` reads back exactly."""
     (df.write.option("header", True).option("sep", sep).option("timestampFormat", timestamp_format)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", null_value).csv(path))
+     .option("nullValue", null_value).option("quote", '"').option("escape", '"').csv(path))
 
 
 def ingest_once(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` to ``target`` only when no complete table is there; return whether it wrote.
 
-    A rerun writes nothing, even if the landing rows changed in the meantime.
+    A rerun writes nothing, even if the landing rows changed in the meantime. A first write that was
+    cut short before any file became visible is done again; other data without a success marker is
+    never touched, but raises ``FileExistsError``.
     """
     if committed(df.sparkSession, target):
         return False
-    w = df.write.mode("ignore")
+    if has_data(df.sparkSession, target):
+        raise FileExistsError(f"{target} holds data that no finished write has left")
+    w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(target)
@@ -92,11 +98,12 @@ def accepted_rows(df: DataFrame) -> DataFrame:
     return df.where(reject_reason().isNull()).select(*cols)
 
 
-def ingest_validated(df: DataFrame, table: str, quarantine: str) -> IngestReport:
+def ingest_validated(df: DataFrame, table: str, quarantine: str, counts: str | None = None) -> IngestReport:
     """Validate landing rows; write accepted rows partitioned by ``year`` and rejects aside.
 
     Both outputs are overwritten as a whole, so re-running on the same input yields the same
-    tables. Rejected rows keep all their original columns plus ``reason``.
+    tables. Rejected rows keep all their original columns plus ``reason``. The numbers of accepted and
+    rejected rows are written to ``counts``, if given.
     """
     checked = df.withColumn("_reason", reject_reason())
     good = accepted_rows(df)
@@ -106,6 +113,9 @@ def ingest_validated(df: DataFrame, table: str, quarantine: str) -> IngestReport
     spark = df.sparkSession
     accepted = spark.read.parquet(table).count()
     rejected = spark.read.parquet(quarantine).count()
+    if counts is not None:
+        spark.range(1).select(F.lit(accepted).cast("long").alias("accepted"), F.lit(rejected).cast("long").alias("rejected")).write.mode(
+            "overwrite").parquet(counts)
     return IngestReport(accepted, rejected, table, quarantine)
 
 

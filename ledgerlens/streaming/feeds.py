@@ -10,6 +10,7 @@ from ledgerlens.operators.questions import tagged
 from ledgerlens.operators.requests import validation
 from ledgerlens.sources.durable import SnapshotTable, stream_source_path
 from ledgerlens.sources.tables import LINE_CORRECTIONS, METRIC_REQUESTS, QUESTION_LOG
+from ledgerlens.streaming.aggregates import MergedTotals
 
 
 def _stream(spark: SparkSession, schema, path: str, files_per_trigger: int | None) -> DataFrame:
@@ -23,33 +24,23 @@ def question_tags_hourly(spark: SparkSession, questions: str, root: str, files_p
     """Tag questions as they arrive and count them per UTC hour and metric.
 
     Two queries share the source: one appends each question's tags to a Parquet sink (exactly
-    once through the sink's commit log), the other keeps windowed counts in Spark's state store
-    (bounded by a watermark on ``asked_at``) and upserts the updated windows into a durable table
-    after every batch. Update output carries full window counts, so replaying a batch rewrites
-    the same values.
+    once through the sink's commit log), the other counts each batch and adds the counts to a
+    durable table, once per epoch. Questions may arrive in any order and as late as they like.
     """
     src = _stream(spark, QUESTION_LOG, questions, files_per_trigger)
     tags = tagged(src).select("question_id", "asked_at", "metric", "region", "by_quarter")
     q1 = (tags.writeStream.format("parquet").option("path", f"{root}/tags")
           .option("checkpointLocation", f"{root}/checkpoint/tags").trigger(availableNow=True).start())
 
-    counts = (tagged(src).withWatermark("asked_at", "2 hours")
-              .groupBy(F.window("asked_at", "1 hour").alias("w"), "metric")
-              .agg(F.count(F.lit(1)).alias("questions"))
-              .select(F.col("w.start").alias("window_start"), "metric", "questions"))
-    table = SnapshotTable(spark, f"{root}/hourly")
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        cur = table.read()
-        if cur is None:
-            table.commit(batch)
-            return
-        keep = cur.join(batch.select("window_start", "metric"), ["window_start", "metric"], "left_anti")
-        table.commit(keep.unionByName(batch))
-
-    q2 = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+    totals = MergedTotals(spark, f"{root}/hourly", ["window_start", "metric"], [], ["questions"])
+
+    def count(batch: DataFrame, epoch: int) -> None:
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds("asked_at") / 3600) * 3600)
+        totals.merge(tagged(batch).groupBy(hour.alias("window_start"), "metric").agg(F.count(F.lit(1)).alias("questions")), epoch)
+
+    q2 = (src.writeStream.foreachBatch(count)
           .option("checkpointLocation", f"{root}/checkpoint/hourly").trigger(availableNow=True).start())
-    return [q1, q2], table
+    return [q1, q2], totals
 
 
 def request_validation_stream(spark: SparkSession, requests: str, root: str, files_per_trigger: int | None = None):

@@ -14,8 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.dates import utc_month
 from ledgerlens.operators.lines import first_deliveries
-from ledgerlens.sources.durable import committed, path_exists, stream_source_path
+from ledgerlens.sources.durable import committed, has_data, stream_source_path
 from ledgerlens.sources.tables import FACT_COLUMNS, REVENUE_LINES
 
 REDELIVERY_HORIZON_HOURS = 72
@@ -38,7 +39,8 @@ class FirstDeliveryLog:
         self.horizon_hours = horizon_hours
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path) and committed(self.spark, self.path)
+        """True once any line can be read, even if the write that left it was cut short."""
+        return has_data(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*FACT_COLUMNS)
@@ -48,29 +50,31 @@ class FirstDeliveryLog:
         first = first_deliveries(batch.select(*FACT_COLUMNS), with_count=False)
         if not self.exists():
             return first
-        lo = batch.agg(F.min("loaded_at")).first()[0]
+        lo = batch.agg(F.unix_micros(F.min("loaded_at"))).first()[0]
         if lo is None:
             return first.limit(0)
-        since = F.lit(lo) - F.expr(f"INTERVAL {self.horizon_hours} HOURS")
+        since = F.timestamp_micros(F.lit(lo - self.horizon_hours * 3_600_000_000))
         # The month filter prunes partitions; the loaded_at bound lets Parquet skip row groups
         # within a month, since lines are appended in loaded_at order.
         recent = self.spark.read.parquet(self.path).where(
-            (F.col("load_month") >= F.date_format(since, "yyyy-MM")) & (F.col("loaded_at") >= since))
+            (F.col("load_month") >= utc_month(since)) & (F.col("loaded_at") >= since))
         return first.join(recent.select("line_id"), "line_id", "left_anti")
 
     def append(self, lines: DataFrame) -> None:
-        """Append lines, clustered so each load month of the batch is written by one task."""
-        dated = lines.withColumn("load_month", F.date_format("loaded_at", "yyyy-MM"))
-        (dated.repartition("load_month").sortWithinPartitions("loaded_at")
+        """Append lines by UTC load month; a large month is written by several tasks, each with a stretch of it."""
+        dated = lines.withColumn("load_month", utc_month(F.col("loaded_at")))
+        (dated.repartitionByRange("load_month", "loaded_at").sortWithinPartitions("load_month", "loaded_at")
          .write.mode("append").partitionBy("load_month").parquet(self.path))
 
 
 def staged(batch: DataFrame, folder: str) -> DataFrame:
-    """Write a micro-batch's rows to ``folder`` (replaced on replay) and read them back.
+    """Write a micro-batch's rows to ``folder`` and read them back.
 
-    Freezes a result that depends on tables the same batch is about to change.
+    Freezes a result that depends on tables the same batch is about to change: a replay finds the
+    rows that the first try has staged, not what is left of them after they were stored.
     """
-    batch.write.mode("overwrite").parquet(folder)
+    if not committed(batch.sparkSession, folder):
+        batch.write.mode("overwrite").parquet(folder)
     return batch.sparkSession.read.parquet(folder)
 
 
@@ -85,10 +89,12 @@ def ingest_stream(spark: SparkSession, landing: str, target: str, checkpoint: st
     log = FirstDeliveryLog(spark, target)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        new = staged(log.new_lines(batch), f"{checkpoint}/staging/epoch={epoch}")
+        folder = f"{checkpoint}/staging/epoch={epoch}"
+        replayed = committed(spark, folder)
+        new = staged(log.new_lines(batch), folder)
         if on_new_lines is not None:
             on_new_lines(new, epoch)
-        log.append(new)
+        log.append(log.new_lines(new) if replayed else new)  # the first try may have stored some
 
     return (landing_stream(spark, landing, files_per_trigger).writeStream
             .foreachBatch(process).option("checkpointLocation", f"{checkpoint}/offsets")

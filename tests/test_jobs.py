@@ -63,10 +63,13 @@ def test_json_records_keep_null_keys(spark):
 def test_rollup_equals_whole_aggregate_and_reruns_change_nothing(spark, fact):
     import datetime as dt
 
+    def micros(*day):
+        return int(dt.datetime(*day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
     roll = IncrementalRollup(spark, tempfile.mkdtemp(prefix="roll-"))
     for y in (2022, 2023, 2024, 2027):
-        assert roll.process(fact, dt.datetime(y, 1, 1)) is True
-    assert roll.process(fact, dt.datetime(2024, 6, 1)) is False
+        assert roll.process(fact, micros(y, 1, 1)) is True
+    assert roll.process(fact, micros(2024, 6, 1)) is False
     whole = rollup_parts(fact).select("region", "year", "quarter", "lines",
                                       F.col("revenue").cast("double"), "csat_sum")
     assert rows_of(roll.result().select("region", "year", "quarter", "lines", "revenue", "csat_sum")) == rows_of(whole)
