@@ -28,6 +28,7 @@ SEQUENCE = 1024
 END = 2
 BLOCK_CHARS = 32_000_000
 CACHED_WORDS = 1_500_000
+WORDS_AT_ONCE = 1000
 SLICE_CHARS = 4_000_000
 MARKS = ".,;:!?"
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
@@ -43,11 +44,27 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[str, bytes] = {}
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.spaced[[k for token, k in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True  # how byte-level vocabularies write a space
         self.marks = dict(zip(MARKS, self._encode(list(MARKS))))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of a space and each word. Many go through as one text: only their first ids begin with a space."""
+        out = []
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = words[first : first + WORDS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            starts = np.flatnonzero(self.spaced[ids])
+            if "" in some or len(starts) != len(some):
+                out += self._encode([" " + w for w in some])
+            else:
+                cuts, data = [*(4 * starts).tolist(), 4 * len(ids)], ids.tobytes()
+                out += [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        return out
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         first = 0
         while first < len(texts):
@@ -67,7 +84,7 @@ class WordTokenizer:
         # A mark after letters is a token of its own, so "word," takes the ids of "word" and of ",".
         marked = [w for w in new if w[-1:] in self.marks and w[:-1].isalpha()]
         plain = list({w[:-1] for w in marked}.union(new).difference(marked) - self.words.keys())
-        self.words.update(zip(plain, self._encode([" " + w for w in plain])))
+        self.words.update(zip(plain, self._encode_words(plain)))
         self.words.update((w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked)
         heads = iter(self._encode([t if words is None else words[0] for t, words in zip(texts, split)]))
         for words in split:

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -192,26 +193,31 @@ _FOUND = "anchor long, segment_key long, parts array<struct<at: int, to: int, ow
 
 def _owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parts of each distinct segment with the smallest id that has them. Rows come sorted by anchor."""
-    kind = pa.list_(pa.struct([("at", pa.int32()), ("to", pa.int32()), ("owner", pa.int64())]))
-
     def solved(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        anchor, owner = rows.column("anchor").to_numpy(), rows.column("owner").to_numpy().copy()
+        anchor, owner = rows.column("anchor").to_numpy(), rows.column("owner").to_numpy()
         if not len(anchor):
             return
-        texts = rows.column("segment").to_pylist()
-        count = np.array([len(t) - LENGTH + 1 for t in texts])
+        segment = rows.column("segment").combine_chunks()
+        count = pc.binary_length(segment).to_numpy() - LENGTH + 1
         new = np.append(True, anchor[1:] != anchor[:-1])
-        alone = new & np.append(new[1:], True)
-        lists = [[(0, int(n), int(o))] for n, o in zip(count, owner)]
-        several = np.flatnonzero(~alone)
-        if len(several):
-            several = several[may_match([texts[r] for r in several], anchor[several])]
+        several = np.flatnonzero(~(new & np.append(new[1:], True)))
+        texts = segment.take(pa.array(several)).to_pylist()
         if len(several):
-            for row, best in zip(several, smallest_owner([texts[r] for r in several], owner[several])):
-                cut = [0, *(np.flatnonzero(best[1:] != best[:-1]) + 1).tolist(), len(best)]
-                lists[row] = [(x, y, int(best[x])) for x, y in zip(cut, cut[1:])]
-        parts = pa.array([[{"at": x, "to": y, "owner": o} for x, y, o in own] for own in lists], kind)
-        yield pa.RecordBatch.from_arrays([pa.array(anchor), rows.column("segment_key").combine_chunks(), parts], names=["anchor", "segment_key", "parts"])
+            likely = may_match(texts, anchor[several])
+            several, texts = several[likely], [t for t, ok in zip(texts, likely) if ok]
+        parts = np.ones(len(anchor), np.int64)
+        found = []
+        for row, best in zip(several, smallest_owner(texts, owner[several]) if len(several) else ()):
+            cut = np.flatnonzero(np.append(True, best[1:] != best[:-1]))
+            parts[row] = len(cut)
+            found.append((cut, np.append(cut[1:], len(best)), best[cut]))
+        at, to, who = np.zeros(parts.sum(), np.int64), np.repeat(count, parts).astype(np.int64), np.repeat(owner, parts)
+        if found:
+            split = np.repeat(np.isin(np.arange(len(anchor)), several), parts)
+            at[split], to[split], who[split] = (np.concatenate(column) for column in zip(*found))
+        flat = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(to.astype(np.int32)), pa.array(who)], names=["at", "to", "owner"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(parts)).astype(np.int32)), flat)
+        yield pa.RecordBatch.from_arrays([pa.array(anchor), rows.column("segment_key").combine_chunks(), lists], names=["anchor", "segment_key", "parts"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
