@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from ledgerlens.session import job_folder
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders written by this process.
 _STORED: set[str] = set()
 
@@ -20,14 +20,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read again.
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation, and the planner
-    knows the true size of what it joins. Spark deletes the shuffle files of a finished job once the
-    driver has collected its garbage, so that is asked for here: they would fill the disks otherwise.
+    knows the true size of what it joins. Once the table is written its shuffle files are of no more
+    use, so Spark is asked to delete them at once: they would fill the disks otherwise.
     """
-    path = job_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
     _STORED.update(file.rsplit("/", 1)[0] for file in table.inputFiles())
     return table
 

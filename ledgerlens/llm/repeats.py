@@ -3,6 +3,8 @@
 A byte of a document goes if it lies in a string of ``LENGTH`` bytes that also starts in a document
 with a smaller id. Texts are UTF-8; matches never cross documents and are judged on the input.
 
+Exact copies. Of equal texts only the one with the smallest id is looked at: a later copy loses everything.
+
 How equal strings meet. Every string of ``LENGTH`` bytes has an anchor, the smallest hash among the
 ``GRAM``-byte strings inside it, so equal strings have equal anchors wherever they stand. Neighbouring strings mostly
 share their anchor and form one segment. First, only anchors are shuffled, to find those that
@@ -121,8 +123,8 @@ def _shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                              names=["anchor", "doc_id", "text_key", "start", "segment"])
 
 
-def suffix_array(text: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Suffixes in order, each read up to its ``END`` (at ``end``); equal ones by position."""
+def suffix_array(text: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
+    """Suffixes in order, each read up to its ``END`` (at ``end``); those that agree on ``length`` bytes in any order."""
     padded = np.append(text, np.full(8, END, np.uint8))
     left = end - np.arange(len(text))
     key = np.zeros(len(text), np.uint64)
@@ -130,12 +132,12 @@ def suffix_array(text: np.ndarray, end: np.ndarray) -> np.ndarray:
         key = key << np.uint64(8) | np.where(left > k, padded[k : k + len(text)], END).astype(np.uint64)
     have = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.append(False, key[order][1:] != key[order][:-1])
+        if have >= length or have > left.max() or new[1:].all():
+            return order
         rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(new)
-        if have > left.max() or new[1:].all():
-            return order
         following = np.where(left >= have, rank[np.minimum(np.arange(len(text)) + have, len(text) - 1)] + 1, 0)
         key = (rank * (len(text) + 1) + following).astype(np.uint64)
         have *= 2
@@ -179,7 +181,7 @@ def smallest_owner(pieces: list[bytes], owners: np.ndarray, length: int = LENGTH
     text = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)
     ends = np.cumsum(sizes) - 1
     piece = np.repeat(np.arange(len(pieces)), sizes)
-    order = suffix_array(text, ends[piece])
+    order = suffix_array(text, ends[piece], length)
     first = np.flatnonzero(common_prefix_groups(text, order, length))
     whole = ends[piece] - np.arange(len(text)) >= length
     owner = np.where(whole[order], owners[piece[order]], np.iinfo(np.int64).max)
@@ -231,16 +233,26 @@ def _owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from solved(pa.Table.from_batches(held))
 
 
+def later_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, size) of the documents whose whole text also has a smaller id. Two hashes stand for a text."""
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.xxhash64(F.lit(1), "text").alias("other_key"), F.octet_length("text").alias("size"))
+    keys = ["text_key", "other_key", "size"]
+    first = texts.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return texts.join(first, keys).where("doc_id > first").select("doc_id", "text_key", "size").distinct()
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, spans): the byte ranges (begin, end) of each document that stand in an earlier one."""
     docs = docs.where("doc_id IS NOT NULL AND octet_length(text) >= %d" % LENGTH).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    copies = stored(later_copies(docs), "later-copies")
+    docs = docs.withColumn("text_key", F.xxhash64("text")).join(copies, ["doc_id", "text_key"], "left_anti").select("doc_id", "text", "text_key")
     same = Window.partitionBy("anchor")
     shared = stored(
-        docs.mapInArrow(_anchors, "anchor long, doc_id long")
+        docs.select("doc_id", "text").mapInArrow(_anchors, "anchor long, doc_id long")
         .withColumn("first", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same)).where("first < last")
         .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
     found = stored(
-        docs.join(shared, "doc_id").select("doc_id", "text", "anchors", F.xxhash64("text").alias("text_key"))
+        docs.join(shared, "doc_id").select("doc_id", "text", "anchors", "text_key")
         .mapInArrow(_shared_segments, "anchor long, doc_id long, text_key long, start long, segment binary")
         .withColumn("segment_key", F.xxhash64("segment")), "shared-segments")
     distinct = stored(found.groupBy("anchor", "segment_key").agg(F.min("doc_id").alias("owner"), F.first("segment").alias("segment")), "distinct-segments")
@@ -250,8 +262,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
              .select("doc_id", "text_key", "start", F.filter("parts", lambda p: p["owner"] < F.col("doc_id")).alias("parts")).where(F.size("parts") > 0))
     spans = parts.select("doc_id", "text_key", F.explode("parts").alias("part"), "start").select(
         "doc_id", "text_key", F.struct((F.col("start") + F.col("part.at")).alias("begin"), (F.col("start") + F.col("part.to") + LENGTH - 1).alias("end")).alias("span"))
-    spans = stored(spans.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans")), "repeated-spans")
-    for table in (shared, found, distinct, owned):
+    whole = copies.select("doc_id", "text_key", F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end"))).alias("spans"))
+    spans = stored(spans.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans")).unionByName(whole), "repeated-spans")
+    for table in (copies, shared, found, distinct, owned):
         discard(table)
     return spans
 
