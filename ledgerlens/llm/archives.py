@@ -34,7 +34,7 @@ GZIP = b"\x1f\x8b\x08"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
-_MOST_HEADER_BYTES = 1 << 16
+_HEADERS_END = re.compile(rb"\r\n\r\n|\r\n(?=WARC/1\.[01]\r\n)")
 RECORD = ("file string, offset long, length long, gap string, record_type string, page_id long, refers_to long, url string, "
           "payload binary")
 
@@ -110,18 +110,25 @@ def _unpack(data: memoryview, start: int) -> tuple[bytes, int] | None:
     return (b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)) if unpacker.eof else None
 
 
-def _parse(data: bytes | memoryview, start: int) -> tuple[dict[str, str], bytes, int] | None:
-    """Headers, payload and end of the record whose version line is at ``start``; None if a check fails."""
-    head, found, _ = bytes(data[start : start + _MOST_HEADER_BYTES]).partition(b"\r\n\r\n")
-    lines = head.decode("utf-8", "replace").split("\r\n")
+def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
+    """Headers, payload and end of the record whose version line is at ``start``; None if a check fails.
+
+    Headers may have any length; they end at an empty line, which must come before the next version line.
+    """
+    if not data.startswith(b"WARC/1.", start):
+        return None
+    blank = _HEADERS_END.search(data, start)
+    if not blank or len(blank[0]) < 4:
+        return None
+    lines = data[start : blank.start()].decode("utf-8", "replace").split("\r\n")
     fields = dict(line.split(": ", 1) for line in lines[1:] if ": " in line)
-    if not found or not lines[0].startswith("WARC/1.") or not fields.get("Content-Length", "").isdecimal():
+    if not fields.get("Content-Length", "").isdecimal():
         return None
-    body = start + len(head) + 4
+    body = blank.end()
     end = body + int(fields["Content-Length"])
-    if bytes(data[end : end + 4]) != b"\r\n\r\n":
+    if data[end : end + 4] != b"\r\n\r\n":
         return None
-    payload = bytes(data[body:end])
+    payload = data[body:end]
     if fields.get("Content-Type", "").startswith("application/http"):
         payload = payload.partition(b"\r\n\r\n")[2]
     if fields.get("WARC-Type") == "response" and fields.get("WARC-Payload-Digest", _digest(payload)) != _digest(payload):
@@ -144,7 +151,7 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
                 failed = "record in member"
             else:
                 failed = "gzip member"
-        elif got := _parse(view, at):
+        elif got := _parse(data, at):
             end, failed = got[2], None
         else:
             failed = "version line, length or digest"
@@ -186,7 +193,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 for offset, length, gap, fields, payload in salvage(content.as_py()):
                     rows.append((name.as_py(), offset, length, gap, fields.get("WARC-Type"), page(fields.get("WARC-Record-ID")),
                                  page(fields.get("WARC-Refers-To")), fields.get("WARC-Target-URI"), None if gap else payload))
-                    size += len(payload)
+                    size += len(payload) + len(fields.get("WARC-Target-URI", ""))
                     if size > BATCH_BYTES:
                         yield batch_of(rows)
                         rows, size = [], 0

@@ -169,6 +169,17 @@ def test_archives_round_trip_and_survive_damage(spark, tmp_path):
     assert sum(n for _, n, *_ in found) == len(data) and sum(gap is not None for _, _, gap, *_ in found) == 2
 
 
+def test_archives_keep_pages_with_very_long_urls(spark, tmp_path):
+    url, big = "data:text/html," + "x" * 100_000, "<p>" + "y" * 2000
+    pages = [(1, "http://a", big), (2, url, big), (3, url, "small")]
+    archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    rows = archives.read_archives(spark, str(tmp_path / "w")).collect()
+    assert sorted((r.page_id, r.gap, r.record_type, r.url, bytes(r.payload).decode()) for r in rows) == [
+        (1, None, "revisit", "http://a", ""), (2, None, "response", url, big), (3, None, "response", url, "small")]
+    plain = zlib.decompress(archives.record(4, url, b"small"), 31)
+    assert [(gap, f.get("WARC-Target-URI")) for _, _, gap, f, _ in archives.salvage(plain + plain)] == [(None, url)] * 2
+
+
 def test_pipeline_operators_take_the_real_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
