@@ -4,8 +4,8 @@
 ``REVISIT_BYTES`` that several pages share is stored once, with the page of the largest id; the
 others become revisit records that refer to it.
 
-``read_archives`` is a salvage reader. It checks every member (gzip checksum, version line, header
-lengths, payload digest). Where a check fails it searches for the next member or version line that
+``read_archives`` is a salvage reader. It checks every member and every record in it, be it one or a
+whole archive (gzip checksum, version line, header lengths, payload digest). Where a check fails it searches for the next member or version line that
 passes, goes on from there, and reports the bytes between as a quarantined gap.
 
 Defined results: a null html is an empty payload; an empty url is kept, a null one left out; pages
@@ -19,6 +19,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -136,31 +137,32 @@ def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
     return fields, payload, end + 4
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
+def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
     """(offset, length, gap, headers, payload) of each record and each damaged stretch, in file order.
 
     ``gap`` is None for a record, else the check that failed first. Plain and gzipped records may mix.
+    What stands in a gzip member has the offset and length of the member; a gap there also says which
+    bytes of the content it spans. With ``packed`` false, gzip members are not opened.
     """
     view, at, bad, why = memoryview(data), 0, None, None
     while at < len(data):
-        got, end = None, at
-        if data.startswith(GZIP, at):
+        found, end = None, at
+        if packed and data.startswith(GZIP, at):
             if member := _unpack(view, at):
-                end = member[1]
-                got = _parse(member[0], 0) if member[0] else ({}, b"", 0)
+                found, end = _records_inside(member[0]), member[1]
                 failed = "record in member"
             else:
                 failed = "gzip member"
         elif got := _parse(data, at):
-            end, failed = got[2], None
+            found, end = [(0, 0, None, got[0], got[1])], got[2]
         else:
             failed = "version line, length or digest"
-        if got:
+        if found is not None:
             if bad is not None:
                 yield bad, at - bad, why, {}, b""
                 bad = None
-            if got[0]:
-                yield at, end - at, None, got[0], got[1]
+            for start, length, gap, fields, payload in found:
+                yield at, end - at, gap and f"{gap} (bytes {start} to {start + length} of the member's content)", fields, payload
             at = end
         else:
             if bad is None:
@@ -171,10 +173,21 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
         yield bad, len(data) - bad, why, {}, b""
 
 
+def _records_inside(content: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]] | None:
+    """Records and gaps in the content of a gzip member; None if it has content but no record."""
+    rows, first = salvage(content, packed=False), []
+    for row in rows:
+        first.append(row)
+        if row[2] is None:
+            return chain(first, rows)
+    return None if content else iter(())
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record and every gap of the archives under ``path``.
 
-    For a gap, ``gap`` names the failed check, and offset and length the quarantined bytes.
+    For a gap, ``gap`` names the failed check, and offset and length the quarantined bytes. In a gzip
+    member, offset and length are those of the member, and ``gap`` has the place in its content.
     """
     def page(reference: str | None) -> int | None:
         number = re.fullmatch(r"<urn:page:(-?\d+)>", reference or "")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import gzip
 import os
 import random
 import re
@@ -180,6 +181,18 @@ def test_archives_keep_pages_with_very_long_urls(spark, tmp_path):
     assert [(gap, f.get("WARC-Target-URI")) for _, _, gap, f, _ in archives.salvage(plain + plain)] == [(None, url)] * 2
 
 
+def test_archives_compressed_as_a_whole_give_every_record(spark, tmp_path):
+    plain = [zlib.decompress(archives.record(k, f"http://x/{k}", bytes([65 + k]) * 3000), 31) for k in range(5)]
+    # Deliberately damaged: the third record lacks its last 900 bytes.
+    content = plain[0] + plain[1] + plain[2][:-900] + plain[3]
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(content) + gzip.compress(plain[4]))
+    rows = archives.read_archives(spark, str(tmp_path)).collect()
+    assert [(r.page_id, r.payload and bytes(r.payload[:1])) for r in rows] == [(0, b"A"), (1, b"B"), (None, None), (3, b"D"), (4, b"E")]
+    start = len(plain[0] + plain[1])
+    assert [r.gap is None for r in rows] == [True, True, False, True, True]
+    assert f"bytes {start} to {start + len(plain[2]) - 900} of" in rows[2].gap
+
+
 def test_pipeline_operators_take_the_real_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
