@@ -152,6 +152,16 @@ def test_main_text_is_found_in_unseen_layouts(spark):
     assert [r.text for r in got] == ["A & B\n\none two three\n\nfour", "", "", "A & B\n\none two three\n\nfour"]
 
 
+def test_text_after_empty_svgs_and_custom_elements_is_kept():
+    article = "<article><h1>Head</h1><p>one two</p></article>"
+    for before in ("<svg/>", '<svg class="a>b" />', "<SVG\nwidth='1'/>", "<title-bar>x</title-bar>", "<select-box>x", "<template-card a='b'>x</template-card>",
+                   "<svg><path/></svg>", "<svg a='/'><text>no</text></svg >", "<title>no</title><script>no</script\n>"):
+        for after in ("", "<svg><text>no</text></svg><title>no</title><select><option>no</select><template>no</template>"):
+            texts = [b.text for b in html_text.blocks(f"<body>{before}{article}{after}</body>")]
+            assert [t for t in texts if t != "x"] == ["Head", "one two"], before
+    assert html_text.default_model().text(f"<body><title-bar>menu</title-bar><svg/>{article}</body>").endswith("Head\n\none two")
+
+
 def test_archives_round_trip_and_survive_damage(spark, tmp_path):
     big = "<p>é" + "x" * 2000
     pages = [(1, "http://a", big), (2, "http://b", big), (3, None, None), (None, "http://c", "small"), (5, "http://d", "small")]
