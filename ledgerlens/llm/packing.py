@@ -152,52 +152,106 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def swap_search(bins: list[list[int]], lengths: list[int], size: int, tries: int = 200) -> list[list[int]]:
+class _Underfull:
+    """Bins with room, found by that room and by the length of an item they hold; 0 stands for no item."""
+
+    def __init__(self, size: int):
+        self.holders: list[dict[int, set[int]]] = [{} for _ in range(size + 1)]
+        self.lengths = [0] * (size + 1)  # bit n of lengths[r] is set if a bin with room r holds an item of length n
+        self.rooms = 0  # bit r is set if some bin has room r
+
+    def add(self, own: int, room: int, held: set[int]) -> None:
+        if room:
+            self.rooms |= 1 << room
+            for n in held | {0}:
+                self.holders[room].setdefault(n, set()).add(own)
+                self.lengths[room] |= 1 << n
+
+    def remove(self, own: int, room: int, held: set[int]) -> None:
+        if room:
+            for n in held | {0}:
+                self.holders[room][n].remove(own)
+                if not self.holders[room][n]:
+                    del self.holders[room][n]
+                    self.lengths[room] ^= 1 << n
+            if not self.lengths[room]:
+                self.rooms ^= 1 << room
+
+    def best(self, needs: list[int], spare: int) -> tuple[int, int, int, int] | None:
+        """The step that fills another bin most: (gain, bin, length given, length taken back).
+
+        ``needs`` are the lengths on offer, longest first, by a bin with room ``spare``. The other bin must end up fuller than that one was.
+        """
+        gain, found, left = 0, None, self.rooms
+        while left and (room := left.bit_length() - 1) > gain:
+            left ^= 1 << room
+            least = max(gain, room - spare)
+            for need in needs:
+                if need <= least or gain == room:
+                    break
+                shortest = max(need - room, 0)
+                if fits := self.lengths[room] >> shortest:
+                    taken = shortest + (fits & -fits).bit_length() - 1
+                    if need - taken > least:
+                        gain = least = need - taken
+                        found = room, need, taken
+        return (gain, next(iter(self.holders[found[0]][found[2]])), found[1], found[2]) if found else None
+
+
+def _offers(items: list[int], lengths: list[int]) -> dict[int, tuple[int, ...]]:
+    """What a bin can give away, by length: single items, and pairs where no single item is as long."""
+    alike: dict[int, list[int]] = {}
+    for i in items:
+        alike.setdefault(lengths[i], []).append(i)
+    kinds = list(alike)
+    pairs = {a + b: (alike[a][0], alike[b][0]) for k, a in enumerate(kinds) for b in kinds[k + 1 :]}
+    return pairs | {2 * a: (same[0], same[1]) for a, same in alike.items() if len(same) > 1} | {a: (same[0],) for a, same in alike.items()}
+
+
+def swap_search(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
     """Empty underfull bins by moves, one-for-one and two-for-one swaps; full bins stay as they are.
 
     The emptiest bin gives its items away: into room elsewhere, or, alone or in pairs, against a
-    shorter item of a bin that becomes fuller by it. Every step raises the sum of squared fills. A bin
-    that can't be emptied is left, after ``tries`` such bins the search ends.
+    shorter item of a bin that becomes fuller by it. Every step raises the sum of squared fills. The
+    search ends when no step is left for any bin, or when there are as few bins as the total length allows.
     """
+    bins = [list(b) for b in bins]
     fill = [sum(lengths[i] for i in b) for b in bins]
-    fewest = math.ceil(sum(fill) / size)
-    under = sorted((b for b in range(len(bins)) if fill[b] < size), key=fill.__getitem__)
-    left = len(bins)
-    for victim in under[:tries]:
-        if left <= fewest or sum(size - fill[b] for b in under if bins[b]) - (size - fill[victim]) < fill[victim]:
-            break
-        moved = True
-        while bins[victim] and moved:
-            moved = False
-            own = sorted(bins[victim], key=lengths.__getitem__, reverse=True)
-            offers = [(i,) for i in own] + [(i, j) for k, i in enumerate(own[:16]) for j in own[k + 1 : 16]]
-            best = None  # (gain of the other bin, other bin, given, taken)
-            for other in under:
-                room = size - fill[other]
-                if other == victim or not room or not bins[other] or fill[other] < fill[victim] and fill[other] + room <= fill[victim]:
-                    continue
-                for given in offers:
-                    need = sum(lengths[i] for i in given)
-                    if need <= room:
-                        gain, taken = need, None
-                    else:
-                        fits = [i for i in bins[other] if need - room <= lengths[i] < need]
-                        if not fits:
-                            continue
-                        taken = min(fits, key=lengths.__getitem__)
-                        gain = need - lengths[taken]
-                    if fill[other] + gain > fill[victim] and (best is None or gain > best[0]):
-                        best = gain, other, given, taken
-                if best and best[0] == fill[victim]:
+    fewest, left = math.ceil(sum(fill) / size), len(bins)
+    under = _Underfull(size)
+
+    def held(own: int) -> set[int]:
+        return {lengths[i] for i in bins[own]}
+
+    for own in range(len(bins)):
+        under.add(own, size - fill[own], held(own))
+    moved = True
+    while moved and left > fewest:
+        moved = False
+        for victim in sorted((b for b in range(len(bins)) if bins[b] and fill[b] < size), key=fill.__getitem__):
+            if left <= fewest:
+                break
+            if fill[victim] == size:
+                continue
+            under.remove(victim, size - fill[victim], held(victim))
+            while bins[victim]:
+                offers = _offers(bins[victim], lengths)
+                step = under.best(sorted(offers, reverse=True), size - fill[victim])
+                if not step:
                     break
-            if best:
-                gain, other, given, taken = best
-                bins[victim] = [i for i in bins[victim] if i not in given] + ([] if taken is None else [taken])
-                bins[other] = [i for i in bins[other] if i != taken] + list(given)
+                gain, other, need, taken = step
+                under.remove(other, size - fill[other], held(other))
+                given, back = offers[need], [i for i in bins[other] if lengths[i] == taken][:1]
+                bins[victim] = [i for i in bins[victim] if i not in given] + back
+                bins[other] = [i for i in bins[other] if i not in back] + list(given)
                 fill[victim] -= gain
                 fill[other] += gain
+                under.add(other, size - fill[other], held(other))
                 moved = True
-        left -= not bins[victim]
+            if bins[victim]:
+                under.add(victim, size - fill[victim], held(victim))
+            else:
+                left -= 1
     return [b for b in bins if b]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import gzip
+import itertools
 import os
 import random
 import re
@@ -92,6 +93,28 @@ def test_swaps_empty_bins_that_best_fit_leaves():
     assert len(bins) == 4 and sorted(i for b in bins for i in b) == list(range(10)) and all(sum(lengths[i] for i in b) <= 10 for b in bins)
 
 
+def test_swaps_go_on_through_large_blocks():
+    rng = random.Random(6)
+    lengths = [rng.randint(257, 512) for _ in range(9000)]
+    first = packing.best_fit(lengths, 1024)
+    bins = packing.swap_search(first, lengths, 1024)
+    assert sorted(i for b in bins for i in b) == list(range(9000)) and all(sum(lengths[i] for i in b) <= 1024 for b in bins)
+    assert len(bins) < 0.97 * len(first)
+
+
+def test_swaps_end_only_when_no_step_is_left():
+    rng = random.Random(6)
+    lengths = [rng.randint(26, 52) for _ in range(250)]
+    bins = packing.swap_search(packing.best_fit(lengths, 101), lengths, 101)
+    held = [[lengths[i] for i in b] for b in bins]
+    assert len(bins) > sum(lengths) / 101 + 1
+    for a, giver in enumerate(held):
+        needs = set(giver) | {x + y for x, y in itertools.combinations(giver, 2)}
+        for b, taker in enumerate(held):
+            gains = {need - taken for need in needs for taken in [0, *taker]} if a != b and sum(giver) < 101 else set()
+            assert not any(0 < gain <= 101 - sum(taker) and sum(taker) + gain > sum(giver) for gain in gains)
+
+
 def test_similar_documents_match_all_pairs(spark):
     rows = documents(4, 150)
     found = {r.doc_id: r for r in similar.similar_documents(spark.createDataFrame(rows, DOCS)).collect()}
