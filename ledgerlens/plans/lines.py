@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from ledgerlens.model import METRIC_NAMES
 from ledgerlens.operators import governed as gv
 from ledgerlens.operators import lines as ln
+from ledgerlens.operators.line_store import LineStore
 from ledgerlens.operators.rollup import IncrementalRollup
 from ledgerlens.plans import sqltext as q
 from ledgerlens.session import job_folder
-from ledgerlens.sources.durable import SnapshotTable
 from ledgerlens.sources.export import write_json_lines
 from ledgerlens.sources.ingest import ingest_once as write_once
 from ledgerlens.sources.ingest import ingest_validated, read_ingested
@@ -71,21 +71,15 @@ WHERE d.act IS DISTINCT FROM 'void'
 """
 
 
-def current_revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the correction feed into the deduplicated lines; return the durable current table.
+def current_revenue_lines(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Merge the landing log and the correction feed into the durable current lines, and return those.
 
-    The state is merged twice with the same corrections to show that a rerun changes nothing;
-    corrections of lines that never arrived are kept aside, unapplied.
+    With the ``state`` folder of an earlier call only parts with something new are rewritten. Corrections of
+    lines that never arrived wait in the store, unapplied.
     """
-    root = job_folder(spark, "current_revenue_lines")
-    corrections = read_table(spark, data_dir, "line_corrections")
-    table = SnapshotTable(spark, f"{root}/state")
-    table.commit(ln.initial_state(ln.first_deliveries(revenue_lines(spark, data_dir), with_count=False)))
-    for _ in range(2):
-        state, orphans = ln.merge_corrections(table.read(), corrections)
-        table.commit(state)
-    orphans.write.mode("overwrite").parquet(f"{root}/orphan_corrections")
-    return ln.current_lines(table.read())
+    store = LineStore(spark, state or job_folder(spark, "current_revenue_lines"))
+    store.merge(revenue_lines(spark, data_dir), read_table(spark, data_dir, "line_corrections"))
+    return store.current()
 
 
 CURRENT_REVENUE_LINES_SQL = _CURRENT

@@ -71,8 +71,8 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str, state: str | No
     """The current fact table after streaming the whole correction feed into it."""
     root = state or job_folder(spark, "stream_apply_corrections")
     lines = read_table(spark, data_dir, "revenue_lines")
-    _, table = _finish(fd.corrections_stream(spark, lines, table_path(data_dir, "line_corrections"), root))
-    return fd.current_table(table)
+    _, store = _finish(fd.corrections_stream(spark, lines, table_path(data_dir, "line_corrections"), root))
+    return store.current()
 
 
 # First delivery: earliest loaded_at, then source_file; remaining columns settle exact ties.

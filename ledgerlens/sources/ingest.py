@@ -25,20 +25,36 @@ CSV_NULL = "\\N"
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
-             timestamp_format: str = CSV_TIMESTAMP_FORMAT, null_value: str = CSV_NULL) -> DataFrame:
+             timestamp_format: str = CSV_TIMESTAMP_FORMAT, null_value: str = CSV_NULL, line_breaks: bool = True) -> DataFrame:
     """Read a CSV with a header row, keeping every value's white space exactly.
 
-    Values may be quoted and then hold separators, line breaks and doubled quotes.
+    Values may be quoted and then hold separators, line breaks and doubled quotes. Where values can hold
+    ``line_breaks``, a file can't be split and one task reads it whole; turn them off for large files without any.
 
     With no schema, column types are inferred (one extra pass over the files).
     """
     reader = (spark.read.option("header", True).option("sep", sep).option("timestampFormat", timestamp_format)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", null_value).option("quote", '"').option("escape", '"').option("multiLine", True))
+              .option("nullValue", null_value).option("quote", '"').option("escape", '"').option("multiLine", line_breaks))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
+_QUOTED_EMPTY = "\u0001"
+
+
+def read_exports(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read ordinary CSV exports with a header: empty text is quoted there, and a null is nothing at all.
+
+    Each file is read by one task, since values may hold line breaks; exports come as many files.
+    """
+    reader = (spark.read.schema(schema).option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("nullValue", "")
+              .option("emptyValue", _QUOTED_EMPTY).option("quote", '"').option("escape", '"').option("multiLine", True))
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return reader.csv(path).select(*[F.when(F.col(c) == _QUOTED_EMPTY, "").otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in schema.names])
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", timestamp_format: str = CSV_TIMESTAMP_FORMAT,
               null_value: str = CSV_NULL) -> None:
     """Write rows as CSV with a header that ``csv_scan`` reads back exactly."""

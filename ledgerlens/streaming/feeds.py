@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.lines import current_lines, first_deliveries, initial_state, merge_corrections
+from ledgerlens.operators.line_store import LineStore
 from ledgerlens.operators.questions import tagged
 from ledgerlens.operators.requests import validation
 from ledgerlens.sources.durable import SnapshotTable, stream_source_path
@@ -60,26 +60,18 @@ def request_validation_stream(spark: SparkSession, requests: str, root: str, fil
 
 def corrections_stream(spark: SparkSession, lines: DataFrame, corrections: str, root: str,
                        files_per_trigger: int | None = None):
-    """Apply the correction feed as a stream, upserting each micro-batch into the current table.
+    """Apply the correction feed as a stream, merging each micro-batch into the current lines.
 
-    The state starts from the first deliveries of ``lines``. Each batch is merged with
-    :func:`merge_corrections`, which only lets a correction win when it is newer than the one
-    last applied to its line, so batches may arrive out of order and a replayed batch changes
-    nothing. Orphan corrections are kept aside per epoch.
+    The store starts from the deliveries in ``lines``. A batch rewrites only the parts of it that the
+    batch changes. Batches may arrive out of order, and a replayed batch changes nothing.
     """
-    table = SnapshotTable(spark, f"{root}/state")
-    if table.current_version() is None:
-        table.commit(initial_state(first_deliveries(lines, with_count=False)))
+    store = LineStore(spark, f"{root}/lines")
+    if not store.table.versions():
+        store.merge(lines)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        state, orphans = merge_corrections(table.read(), batch)
-        orphans.write.mode("overwrite").parquet(f"{root}/orphans/epoch={epoch}")
-        table.commit(state)
+        store.merge(corrections=batch)
 
     q = (_stream(spark, LINE_CORRECTIONS, corrections, files_per_trigger).writeStream.foreachBatch(apply)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    return q, table
-
-
-def current_table(table: SnapshotTable) -> DataFrame:
-    return current_lines(table.read())
+    return q, store

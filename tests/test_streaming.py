@@ -83,7 +83,7 @@ def test_corrections_stream_out_of_order(spark, data_root):
     for _ in range(2):
         q, table = fd.corrections_stream(spark, lines, f"{feed}/*", root, files_per_trigger=1)
         q.awaitTermination()
-    assert rows_of(fd.current_table(table)) == rows_of(current_from_history(lines, corr))
+    assert rows_of(table.current()) == rows_of(current_from_history(lines, corr))
 
 
 def test_request_validation_and_question_streams(spark, data_root):
