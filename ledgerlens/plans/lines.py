@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.model import METRIC_NAMES
+from ledgerlens.operators import geography
 from ledgerlens.operators import governed as gv
 from ledgerlens.operators import lines as ln
 from ledgerlens.operators.line_store import LineStore
+from ledgerlens.operators.restatement import restatements
 from ledgerlens.operators.rollup import IncrementalRollup
 from ledgerlens.plans import sqltext as q
 from ledgerlens.session import job_folder
@@ -224,3 +226,48 @@ LEFT JOIN c ON bl.region IS NOT DISTINCT FROM c.region AND bl.year IS NOT DISTIN
 
 
 CORRECTION_IMPACT_SQL = _correction_impact_sql()
+
+
+def metric_restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale quarter's figures as they stood at the end of every month that changed them."""
+    return restatements(revenue_lines(spark, data_dir), read_table(spark, data_dir, "line_corrections"))
+
+
+METRIC_RESTATEMENT_HISTORY_SQL = f"""
+WITH first AS (SELECT *, {q.YEAR} AS year, {q.QUARTER} AS quarter, strftime(loaded_at, '%Y-%m') AS landing FROM ({_FIRST}) WHERE {q.SALE_DATE} IS NOT NULL),
+fix AS (SELECT f.line_id, f.year, f.quarter, corrected_at, correction_id, lower(action) AS act, c.revenue, c.profit,
+               greatest(strftime(corrected_at, '%Y-%m'), landing) AS since FROM line_corrections c JOIN first f USING (line_id)),
+months AS (SELECT year, quarter, landing AS as_of FROM first UNION SELECT year, quarter, since FROM fix),
+known AS (SELECT m.as_of, f.*, (SELECT max(struct_pack(a := corrected_at, b := correction_id)) FROM fix x WHERE x.line_id = f.line_id AND since <= m.as_of) AS last
+          FROM months m JOIN first f ON f.year = m.year AND f.quarter = m.quarter AND landing <= m.as_of),
+state AS (SELECT k.year, k.quarter, k.as_of, coalesce(act <> 'void', true) AS live,
+                 CASE WHEN act = 'update' THEN x.revenue ELSE k.revenue END AS revenue, CASE WHEN act = 'update' THEN x.profit ELSE k.profit END AS profit
+          FROM known k LEFT JOIN fix x ON x.line_id = k.line_id AND x.correction_id = k.last.b)
+SELECT year, quarter, as_of, count(*) FILTER (live) AS lines, CAST(sum(revenue) FILTER (live) AS DOUBLE) AS revenue, CAST(sum(profit) FILTER (live) AS DOUBLE) AS profit,
+       {q.round_ratio("sum(profit) FILTER (live)", "sum(revenue) FILTER (live)", 100)} AS margin_pct
+FROM state GROUP BY 1, 2, 3
+"""
+
+
+def conform_geography(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Every line's country and region in the lookup's spelling, with its continent.
+
+    Values that match nothing are set aside with their number of lines, as the table ``unmatched`` in the job's folder.
+    """
+    root = state or job_folder(spark, "conform_geography")
+    landing = revenue_lines(spark, data_dir)
+    geography.spellings(landing, read_table(spark, data_dir, "country_continents")).coalesce(1).write.mode("overwrite").parquet(f"{root}/spellings")
+    matches = spark.read.parquet(f"{root}/spellings")
+    matches.where("region IS NULL").select("column", "value", "rows").write.mode("overwrite").parquet(f"{root}/unmatched")
+    return geography.conformed(landing.select("line_id", "region", "country"), matches)
+
+
+def _plain(text: str) -> str:
+    return f"trim(regexp_replace(lower(nfc_normalize({text})), '\\s+', ' ', 'g'))"
+
+
+CONFORM_GEOGRAPHY_SQL = f"""
+SELECT line_id, coalesce(r.region, c.region) AS region, c.country, continent FROM revenue_lines l
+LEFT JOIN country_continents c ON {_plain("l.country")} = {_plain("c.country")}
+LEFT JOIN (SELECT DISTINCT region FROM country_continents) r ON {_plain("l.region")} = {_plain("r.region")}
+"""
