@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.session import job_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -36,6 +38,17 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder under the shared checkpoint root and read back.
+
+    Steps that read it more than once don't repeat the work, a lost executor costs a re-read only, and
+    the planner knows its true size.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class SnapshotTable:
     """A table whose states are immutable, numbered version folders under ``root``."""
 
