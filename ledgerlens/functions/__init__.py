@@ -1,17 +1,14 @@
 """Column expressions shared by the operators."""
 
-from ledgerlens.functions.dates import quarter_of, sale_date, trimmed, with_sale_parts, year_of, year_quarter
-from ledgerlens.functions.numeric import exact_round, exact_round_ratio, ratio, to_double
+from ledgerlens.functions.dates import quarter_of, sale_date, trimmed, year_of, year_quarter
+from ledgerlens.functions.numeric import exact_round_ratio, ratio
 
 __all__ = [
-    "exact_round",
     "exact_round_ratio",
     "quarter_of",
     "ratio",
     "sale_date",
-    "to_double",
     "trimmed",
-    "with_sale_parts",
     "year_of",
     "year_quarter",
 ]

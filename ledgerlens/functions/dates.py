@@ -41,14 +41,6 @@ def year_quarter(d: Column) -> Column:
     return F.concat(F.date_format(d, "yyyy"), F.lit("Q"), F.quarter(d).cast("string"))
 
 
-def with_sale_parts(df, col: str = "date"):
-    """Add ``sale_date``, ``year`` and ``quarter``; unused ones are pruned by the optimizer."""
-    d = sale_date(col)
-    return df.withColumn("sale_date", d).withColumn("year", year_of(F.col("sale_date"))).withColumn(
-        "quarter", quarter_of(F.col("sale_date"))
-    )
-
-
 _DAY_MICROS = 86_400_000_000
 
 

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 _BIG = "decimal(38,4)"
 
 
-def to_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def ratio(num: Column, den: Column, mult: float = 1.0) -> Column:
     """``mult * num / den`` as an unrounded double; null when either is null or ``den`` is 0."""
     n = num.cast("double")
@@ -42,8 +38,3 @@ def exact_round_ratio(num: Column, den: Column, mult: int = 1, places: int = 2)
     sign = F.signum(num.cast("double")) * F.signum(den.cast("double"))
     rounded = (q.cast("decimal(38,0)") + up).cast("double") / F.lit(float(10 ** places))
     return F.when(b != 0, rounded * sign)
-
-
-def exact_round(value: Column, places: int = 2) -> Column:
-    """A decimal value rounded half away from zero, as a double."""
-    return F.round(value.cast(_BIG), places).cast("double")

@@ -1,7 +1,8 @@
 """Profiling of the fact table: shape, missing values, descriptive statistics and grouped reports.
 
 Each report is one aggregation over the table; the combined report needs two scans (one global
-aggregate for shape, nulls and statistics, one grouping-sets aggregate for the grouped reports).
+aggregate for shape, nulls and statistics, one grouping-sets aggregate for the grouped reports), and
+exact quartiles three more of the numeric columns.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import sale_date, year_quarter
+from ledgerlens.operators.quantiles import ACCURACY, exact_quantiles
 
 NUMERIC_COLUMNS = ("revenue", "cost", "profit", "churn_flag", "csat_score", "kpi_actual", "kpi_target", "row_margin")
 QUARTILES = (0.25, 0.5, 0.75)
@@ -46,19 +48,26 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _long_form(df.agg(*aggs), df.columns, ["nulls"], "column_name")
 
 
+def _quartiles(df: DataFrame, columns: Sequence[str], exact: bool, accuracy: int = ACCURACY) -> dict[str, Column]:
+    """An aggregate giving each column's quartiles; exact ones are selected beforehand."""
+    if not exact:
+        return {c: F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy).cast("array<double>") for c in columns}
+    found = exact_quantiles(df, columns, QUARTILES)
+    return {c: F.array(*[F.lit(v).cast("double") for v in found[c]]) for c in columns}
+
+
 def summary(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, exact: bool = True,
-            accuracy: int = 10000) -> DataFrame:
+            accuracy: int = ACCURACY) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric column.
 
-    Quartiles interpolate linearly between neighbouring sorted values (position (n-1)p), as
-    ``exact=True`` does with ``percentile``; ``exact=False`` uses ``percentile_approx`` with the
-    given accuracy for tables whose distinct values would not fit one aggregation buffer.
+    Quartiles interpolate linearly between neighbouring sorted values (position (n-1)p).
+    ``exact=False`` saves two scans with approximate quartiles of the given accuracy.
     """
+    quartiles = _quartiles(df, columns, exact, accuracy)
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        quart = (F.percentile(x, list(QUARTILES)) if exact
-                 else F.percentile_approx(x, list(QUARTILES), accuracy).cast("array<double>"))
+        quart = quartiles[c]
         aggs += [
             F.count(x).alias(f"{c}__count"),
             F.avg(x).alias(f"{c}__mean"),
@@ -111,9 +120,10 @@ def profile_report(df: DataFrame, exact: bool = True) -> DataFrame:
     p = profiled(df)
     global_aggs = [F.count(F.lit(1)).cast("double").alias("rows")]
     global_aggs += [F.count_if(F.col(c).isNull()).cast("double").alias(f"null__{c}") for c in p.columns]
+    quartiles = _quartiles(p, NUMERIC_COLUMNS, exact)
     for c in NUMERIC_COLUMNS:
         x = F.col(c).cast("double")
-        quart = F.percentile(x, list(QUARTILES)) if exact else F.percentile_approx(x, list(QUARTILES), 10000)
+        quart = quartiles[c]
         global_aggs += [F.count(x).cast("double").alias(f"stat__{c}__count"), F.avg(x).alias(f"stat__{c}__mean"),
                         F.stddev_samp(x).alias(f"stat__{c}__std"), F.min(x).alias(f"stat__{c}__min"),
                         quart.alias(f"stat__{c}__quart"), F.max(x).alias(f"stat__{c}__max")]
