@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.columns import mixed, slices, stored, utf8
+from ledgerlens.llm.columns import discard, mixed, slices, stored, utf8
 from ledgerlens.llm.components import components
 
 WORDS = 5
@@ -193,17 +193,20 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
                     .withColumn("leader", F.min("typical").over(same)).withColumn("last", F.max("typical").over(same))
                     .where("leader < last").select("shingle", "node", "need", "typical"), "shared-shingles")
     likely = shared.groupBy("node").agg(F.count(F.lit(1)).alias("found"), F.first("need").alias("need")).where("found >= need").select("node")
-    shared = stored(shared.join(likely, "node").withColumn("leader", F.min("typical").over(same)).drop("typical"), "likely-shingles")
+    every, shared = shared, stored(shared.join(likely, "node").withColumn("leader", F.min("typical").over(same)).drop("typical"), "likely-shingles")
+    discard(every)
     homes = stored(shared.groupBy("node").agg(F.min("leader")["node"].alias("home")), "shingle-groups")
     matrix = shared.select("shingle", "node").join(homes, "node").select("shingle", "home").distinct()
     visits = stored(shared.join(matrix, "shingle").groupBy("node", "home").agg(F.count(F.lit(1)).alias("found"), F.first("need").alias("need"))
                     .where("found >= need AND node != home").select("node", "home"), "shingle-visits")
+    discard(homes)
     named = visits.select("node").unionByName(visits.select(F.col("home").alias("node"))).distinct()
     full = stored(shingle_sets(docs.join(named, docs["doc_id"] == named["node"], "left_semi"), words).dropDuplicates(["node"]), "shingle-sets")
     other = full.select(F.col("node").alias("home"), F.col("shingles").alias("typical"))
     both = F.size(F.array_intersect("shingles", "typical"))
     met = stored(visits.join(full, "node").join(other, "home").select(
         "node", "home", F.size("shingles").alias("n"), _enough(both, F.size("shingles"), F.size("typical"), percent).alias("linked")), "shingle-meetings")
+    discard(visits)
     # All that met a typical member, in blocks of about one size; those unlike it visit the blocks of their own size.
     members = met.select("home", "node", "n")
     unlike = met.where("NOT linked").select("home", F.col("node").alias("visitor"), F.col("n").alias("visitor_n"))
@@ -217,11 +220,12 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
     calls = (asks.join(holds, ["home", "shingle"]).where("abs(level - visitor_level) <= 1 AND (owners > 1 OR owner != visitor)")
              .groupBy("home", "level", "part", "visitor").agg(F.count(F.lit(1)).alias("found"), F.first("need").alias("need"))
              .where("found >= need").select("home", "level", "part", F.col("visitor").alias("node")))
-    calls = stored(calls, "shingle-calls")
+    called = stored(calls, "shingle-calls")
+    discard(shared)
     block = ["home", "level", "part"]
-    turns = calls.groupBy(*block).agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("turns"))  # many visitors come in turns
+    turns = called.groupBy(*block).agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("turns"))  # many visitors come in turns
     asked = dealt.join(turns, block).select(*block, "node", F.explode(F.sequence(F.lit(1), "turns")).alias("turn"))
-    calls = calls.join(turns, block).select(*block, "node", (F.pmod(F.xxhash64("node"), "turns") + 1).cast("int").alias("turn"))
+    calls = called.join(turns, block).select(*block, "node", (F.pmod(F.xxhash64("node"), "turns") + 1).cast("int").alias("turn"))
     rows = asked.withColumn("visits", F.lit(False)).unionByName(calls.withColumn("visits", F.lit(True))).join(full, "node")
 
     def run(rows: pa.Table) -> pa.Table:
@@ -232,7 +236,10 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
     opened = rows.groupBy(*block, "turn").applyInArrow(run, "a long, b long")
-    return met.where("linked").select(F.col("node").alias("a"), F.col("home").alias("b")).unionByName(opened)
+    links = stored(met.where("linked").select(F.col("node").alias("a"), F.col("home").alias("b")).unionByName(opened), "similar-links")
+    for table in (full, met, called):
+        discard(table)
+    return links
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
