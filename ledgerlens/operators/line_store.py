@@ -38,12 +38,13 @@ def line_events(lines: DataFrame | None, corrections: DataFrame | None) -> DataF
     kinds = {f.name: f.dataType.simpleString() for f in [*REVENUE_LINES.fields, *LINE_CORRECTIONS.fields]}
     delivery = "struct<" + ",".join(f"{c}:{kinds[c]}" for c in ("loaded_at", "source_file", *_REST)) + ">"
     correction = "struct<corrected_at:timestamp,correction_id:bigint,action:string," + ",".join(f"{c}:{kinds[c]}" for c in CORRECTED_COLUMNS) + ">"
+    line_id = F.col("line_id").cast("long").alias("line_id")  # the part depends on its type
     events = []
     if lines is not None:
-        events.append(lines.select("line_id", F.struct("loaded_at", "source_file", *_REST).cast(delivery).alias("delivery"),
+        events.append(lines.select(line_id, F.struct("loaded_at", "source_file", *_REST).cast(delivery).alias("delivery"),
                                    F.lit(None).cast(correction).alias("correction")))
     if corrections is not None:
-        events.append(corrections.select("line_id", F.lit(None).cast(delivery).alias("delivery"), F.struct(
+        events.append(corrections.select(line_id, F.lit(None).cast(delivery).alias("delivery"), F.struct(
             "corrected_at", "correction_id", F.lower("action").alias("action"), *CORRECTED_COLUMNS).cast(correction).alias("correction")))
     return events[0] if len(events) == 1 else events[0].unionByName(events[1])
 

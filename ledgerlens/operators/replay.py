@@ -4,9 +4,9 @@ Every answer is a metric over the rows that some clock had reached by then: the
 day it was sold. Metrics are sums of additive parts, so one pass of running sums in time order serves all
 questions at once; no question is ever joined with the lines.
 
-Running over all of time in one task would be slow. Rows are therefore summed by hour, hours run among
-themselves (one small row per hour and group), and only inside the hour of a question are
-single moments run through. All hours do so side by side.
+Running over all of time in one task would be slow. Rows are therefore summed by hour, and hours run among
+themselves: one small row for each hour and group, however many rows and questions there are. Only
+inside its hour does a question run with single moments, and all hours do so side by side.
 """
 
 from __future__ import annotations
@@ -25,20 +25,20 @@ _PARTS = DEFAULT_MODEL.parts_for(METRIC_NAMES)
 _SUMS = ["rows", *_PARTS]
 _HOUR = 3_600_000_000
 _DAY = 24 * _HOUR
+_UNDATED = 0  # the quarter of rows without a sale date
 _OTHER = ""  # every region that no question can name, null included
 
 
-def running_sums(sums: DataFrame, asked: DataFrame, groups: Sequence[str], sums_of: Sequence[str] = tuple(_SUMS)) -> DataFrame:
-    """For each row of ``asked``, the sums over the rows of its group with ``at`` no later than its own.
+def running_sums(sums: DataFrame, asked: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """For each different row of ``asked``, the sums over the rows of its group with ``at`` no later than its own.
 
-    Both tables have the columns ``groups`` (null is a group) and ``at``; all other columns of ``asked`` stay.
+    Both tables have the columns ``groups`` and ``at``.
     """
-    keys, rest = [*groups, "at"], [c for c in asked.columns if c not in groups and c != "at"]
-    events = sums.select(*keys, *sums_of, F.lit(None).cast(asked.select(F.struct(*rest)).schema[0].dataType).alias("asked")).unionByName(
-        asked.select(*keys, *[F.lit(None).cast(sums.schema[c].dataType).alias(c) for c in sums_of], F.struct(*rest).alias("asked")))
+    keys = [*groups, "at"]
+    wanted = asked.select(*keys).distinct().withColumn("asked", F.lit(True))
+    events = sums.select(*keys, *_SUMS).unionByName(wanted, allowMissingColumns=True)
     order = Window.partitionBy(*groups).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return events.select(*keys, "asked", *[F.sum(c).over(order).alias(c) for c in sums_of]).where("asked IS NOT NULL").select(
-        *keys, "asked.*", *sums_of)
+    return events.select(*keys, "asked", *[F.sum(c).over(order).alias(c) for c in _SUMS]).where("asked").drop("asked")
 
 
 def _sums_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -63,28 +63,30 @@ def replay(fact: DataFrame, questions: DataFrame) -> DataFrame:
     named = [region for _, region in REGION_KEYWORDS]
     day = sale_date("date")
     moments = fact.groupBy(
-        F.when(F.col("region").isin(named), F.col("region")).otherwise(_OTHER).alias("area"), quarter_of(day).alias("quarter"),
+        F.when(F.col("region").isin(named), F.col("region")).otherwise(_OTHER).alias("area"), F.coalesce(quarter_of(day), F.lit(_UNDATED)).alias("quarter"),
         F.unix_date(day).cast("long").alias("day"), F.unix_micros("loaded_at").alias("landed")).agg(F.count(F.lit(1)).alias("rows"), *part_aggregates(_PARTS))
     landed = moments.withColumn("hour", F.floor(F.col("landed") / _HOUR))
 
     t = tagged(questions).select("question_id", "asked_at", "user_ref", "metric", "region", "by_quarter")
     areas = F.when(F.col("region").isNull(), F.array(*[F.lit(r) for r in (*named, _OTHER)])).otherwise(F.array("region"))
     asked = t.select("question_id", F.unix_micros("asked_at").alias("moment"), F.explode(areas).alias("area")).select(
-        "*", F.explode(F.array(*[F.lit(q).cast("long") for q in (1, 2, 3, 4, None)])).alias("quarter"))
+        "*", F.explode(F.array(*[F.lit(q).cast("long") for q in (1, 2, 3, 4, _UNDATED)])).alias("quarter"))
+
+    def known(sums: DataFrame, questions: DataFrame, groups: list[str]) -> DataFrame:
+        return questions.join(running_sums(sums, questions, groups), [*groups, "at"]).select("question_id", "quarter", *_SUMS)
 
     hour = F.floor(F.col("moment") / _HOUR)
     groups = ["area", "quarter"]
-    in_hour = running_sums(_sums_by(landed, *groups, "hour", "landed").withColumnRenamed("landed", "at"),
-                           asked.select("question_id", *groups, hour.alias("hour"), F.col("moment").alias("at")), [*groups, "hour"])
-    before = running_sums(_sums_by(landed, *groups, "hour").withColumnRenamed("hour", "at"), asked.select("question_id", *groups, (hour - 1).alias("at")), groups)
-    by_day = running_sums(_sums_by(moments.where("day IS NOT NULL"), *groups, "day").withColumnRenamed("day", "at"),
-                          asked.where("quarter IS NOT NULL").select("question_id", *groups, F.floor(F.col("moment") / _DAY).alias("at")), groups)
-
-    cells = ["question_id", "quarter", *_SUMS]
-    then = in_hour.select(cells).unionByName(before.select(cells))
-    sides = then.withColumn("side", F.explode(F.when(F.col("quarter").isNull(), F.array(F.lit("then"), F.lit("now"))).otherwise(F.array(F.lit("then")))))
-    sides = sides.unionByName(by_day.select(*cells, F.lit("now").alias("side"))).where("rows > 0")
-    shown = sides.join(t.select("question_id", "metric", "by_quarter"), "question_id").withColumn("quarter", F.when(F.col("by_quarter"), F.col("quarter")))
+    in_hour = known(_sums_by(landed, *groups, "hour", "landed").withColumnRenamed("landed", "at"),
+                    asked.select("question_id", *groups, hour.alias("hour"), F.col("moment").alias("at")), [*groups, "hour"])
+    before = known(_sums_by(landed, *groups, "hour").withColumnRenamed("hour", "at"), asked.select("question_id", *groups, (hour - 1).alias("at")), groups)
+    by_day = known(_sums_by(moments.where("day IS NOT NULL"), *groups, "day").withColumnRenamed("day", "at"),
+                   asked.where(F.col("quarter") != _UNDATED).select("question_id", *groups, F.floor(F.col("moment") / _DAY).alias("at")), groups)
+
+    then, now = F.array(F.lit("then")), F.array(F.lit("then"), F.lit("now"))  # what has no sale date counts by its landing on both sides
+    sides = in_hour.unionByName(before).withColumn("side", F.explode(F.when(F.col("quarter") == _UNDATED, now).otherwise(then)))
+    sides = sides.unionByName(by_day.withColumn("side", F.lit("now"))).where("rows > 0")
+    shown = sides.join(t.select("question_id", "metric", "by_quarter"), "question_id").withColumn("quarter", F.when(F.col("by_quarter") & (F.col("quarter") != _UNDATED), F.col("quarter")))
     values = _sums_by(shown, "question_id", "metric", "quarter", "side").withColumn("value", _value(F.col("metric")))
     answers = values.groupBy("question_id", "quarter").agg(
         *[F.max(F.when(F.col("side") == side, F.col("value"))).alias(f"value_{side}") for side in ("then", "now")])
