@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.line_store import LineStore
 from ledgerlens.operators.questions import tagged
 from ledgerlens.operators.requests import validation
-from ledgerlens.sources.durable import SnapshotTable, stream_source_path
+from ledgerlens.sources.durable import stream_source_path
 from ledgerlens.sources.tables import LINE_CORRECTIONS, METRIC_REQUESTS, QUESTION_LOG
 from ledgerlens.streaming.aggregates import MergedTotals
 
