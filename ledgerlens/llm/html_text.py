@@ -1,9 +1,10 @@
 """Main text of web pages: a linear-chain conditional random field over the blocks of a page.
 
 A page is read into its leaf blocks, the stretches of text between block-level tags. What stands
-above a block (tag names, words of class and id), how long it is and how much of it is links say
-how likely it is main text; the chain adds that main text comes in runs. The weights are trained on labelled pages and the best
-labelling of each page is found by the Viterbi algorithm.
+above a block (tag names, words of class and id), how long it is, whether it ends like a sentence, how
+much of it is links, and the same of the blocks beside it say how likely it is main text; the chain adds
+that main text comes in runs. So an article is found in containers whose names say nothing, too. The weights
+are trained on labelled pages and the best labelling of each page is found by the Viterbi algorithm.
 
 Text inside a block keeps its order; character references are decoded, white space becomes one
 space, and kept blocks are joined by an empty line. Nothing is cut or capped.
@@ -40,6 +41,11 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
+#: Elements that shape text; what stands around them is the part of the page that a block belongs to.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr td th".split())
+_SENTENCE_END = re.compile(r"""[.!?:;…。！？][)"'»”’\]]*$""")
+#: Words of notices and footers; they count in short blocks only.
+_NOTICE = re.compile(r"©|\b(?:copyright|all rights reserved|cookies?|privacy policy|newsletter|subscribe|sponsored|advertisement)\b", re.IGNORECASE)
 
 
 @dataclass
@@ -103,9 +109,40 @@ def path_features(path: tuple[str, ...]) -> set[str]:
     return {f"tag {t}" for t in tags} | {f"name {w}" for p in path for w in p.split(".")[1:]} | {f"{a} > {b}" for a, b in zip(["body", *tags], tags)}
 
 
-def text_features(block: Block) -> set[str]:
-    links = block.linked / max(1, len(block.text))
-    return {"long" if len(block.text) > 200 else "short" if len(block.text) < 40 else "middle", "links" if links > 0.5 else "some links" if links > 0.2 else "no links"}
+def _kind(block: Block) -> str:
+    """Whether a block reads as links, as prose or as neither."""
+    if block.linked > 0.5 * len(block.text):
+        return "links"
+    return "prose" if _length(block.text) >= 8 and _SENTENCE_END.search(block.text[-8:]) else "other"
+
+
+def _length(text: str) -> int:
+    """Words of a text; scripts without spaces count by characters."""
+    return max(text.count(" ") + 1, len(text) // 12)
+
+
+def _part(path: tuple[str, ...]) -> tuple[str, ...]:
+    last = len(path)
+    while last and path[last - 1].split(".")[0] in TEXT_TAGS:
+        last -= 1
+    return path[:last]
+
+
+def text_features(page: list[Block]) -> list[tuple[str, ...]]:
+    """What the text of each block says, and that of its neighbours and of its part of the page."""
+    kinds = [_kind(b) for b in page]
+    parts = [_part(b.path) for b in page]
+    prose = Counter(part for part, kind in zip(parts, kinds) if kind == "prose")
+    out = []
+    for k, (block, kind, part) in enumerate(zip(page, kinds, parts)):
+        words, links = _length(block.text), block.linked / max(1, len(block.text))
+        size = next(name for most, name in ((3, "tiny"), (9, "short"), (24, "middle"), (79, "long"), (words, "huge")) if words <= most)
+        company = "alone" if parts.count(part) == 1 else "with prose" if prose[part] > (kind == "prose") else "without prose"
+        out.append((f"{size} {'sentence' if _SENTENCE_END.search(block.text[-8:]) else 'phrase'}",
+                    "links" if links > 0.5 else "some links" if links > 0.2 else "no links", f"{kind} {company}",
+                    f"after {kinds[k - 1] if k else 'nothing'}", f"before {kinds[k + 1] if k + 1 < len(page) else 'nothing'}",
+                    f"notice in {'.'.join(part[-1:])}" if words < 40 and _NOTICE.search(block.text) else "no notice"))
+    return out
 
 
 @dataclass
@@ -117,23 +154,24 @@ class TextModel:
     start: float
     paths: dict[tuple[str, ...], float] = field(default_factory=dict)
 
-    def _emission(self, block: Block) -> float:
+    def _emission(self, block: Block, texts: tuple[str, ...]) -> float:
         known = self.paths.get(block.path)
         if known is None:
             if len(self.paths) > 100_000:
                 self.paths.clear()
             known = self.paths[block.path] = sum(self.weights.get(f, 0.0) for f in path_features(block.path))
-        return known + sum(self.weights.get(f, 0.0) for f in text_features(block))
+        return known + sum(self.weights.get(f, 0.0) for f in texts)
 
     def labels(self, page: list[Block]) -> list[bool]:
         """The likeliest labelling of the blocks (Viterbi); a tie goes to "not main text"."""
         if not page:
             return []
         (s00, s01), (s10, s11) = self.steps.tolist()
-        other, main, back = 0.0, self.start + self._emission(page[0]), []
-        for block in page[1:]:
+        own = [self._emission(block, texts) for block, texts in zip(page, text_features(page))]
+        other, main, back = 0.0, self.start + own[0], []
+        for score in own[1:]:
             back.append((main + s10 > other + s00, main + s11 > other + s01))
-            other, main = max(other + s00, main + s10), max(other + s01, main + s11) + self._emission(block)
+            other, main = max(other + s00, main + s10), max(other + s01, main + s11) + score
         out = [main > other]
         for from_other, from_main in reversed(back):
             out.append(from_main if out[-1] else from_other)
@@ -147,27 +185,28 @@ class TextModel:
 def train(pages: list[tuple[str, set[str]]], rounds: int = 300, decay: float = 0.002) -> TextModel:
     """Fit the weights to pages given with the texts of their main blocks, by gradient ascent."""
     found = [blocks(page) for page, _ in pages]
-    seen = Counter(f for page in found for b in page for f in path_features(b.path) | text_features(b))
+    features = [[path_features(b.path) | set(texts) for b, texts in zip(page, text_features(page))] for page in found]
+    seen = Counter(f for page in features for block in page for f in block)
     names = {f: k for k, f in enumerate(sorted(f for f, n in seen.items() if n > 2))}
     longest = max(map(len, found))
-    x = np.zeros((len(found), longest, len(names)), np.float32)
     truth, real = np.zeros((len(found), longest)), np.zeros((len(found), longest))
     for i, (page, (_, main)) in enumerate(zip(found, pages)):
         for t, b in enumerate(page):
             truth[i, t], real[i, t] = b.text in main, 1
-            x[i, t, [names[f] for f in path_features(b.path) | text_features(b) if f in names]] = 1
-    flat = x.reshape(-1, len(names))
+    known = [[names[f] for f in block if f in names] for page in features for block in page]
+    which, row = np.array([k for block in known for k in block]), np.repeat(np.arange(len(known)), [len(block) for block in known])
+    places = np.flatnonzero(real)
     weights, steps, start = np.zeros(len(names)), np.zeros((2, 2)), 0.0
     sizes = [np.full_like(weights, 1e-6), np.full_like(steps, 1e-6), 1e-6]
     for _ in range(rounds):
         score = np.zeros((*truth.shape, 2))
-        score[:, :, 1] = (flat @ weights).reshape(truth.shape)
+        score[:, :, 1].flat[places] = np.bincount(row, weights[which], len(places))
         score[:, 0, 1] += start
         chance, pairs = _marginals(score, steps, real)
         both = real[:, 1:] * real[:, :-1]
         wanted = np.array([[((truth[:, :-1] == a) * (truth[:, 1:] == b) * both).sum() for b in (0, 1)] for a in (0, 1)])
         missed = (truth - chance) * real
-        slopes = [missed.reshape(-1) @ flat / len(found) - decay * weights, (wanted - pairs) / len(found) - decay * steps, missed[:, 0].mean() - decay * start]
+        slopes = [np.bincount(which, missed.flat[places][row], len(names)) / len(found) - decay * weights, (wanted - pairs) / len(found) - decay * steps, missed[:, 0].mean() - decay * start]
         sizes = [s + g * g for s, g in zip(sizes, slopes)]
         weights, steps, start = (v + 0.5 * g / np.sqrt(s) for v, g, s in zip((weights, steps, start), slopes, sizes))
     return TextModel({f: float(weights[k]) for f, k in names.items()}, steps, float(start))
@@ -198,36 +237,77 @@ OTHER = ["nav", "header", "footer", "aside", "form", 'div class="sidebar"', 'div
          'div class="newsletter"', 'div class="subscribe"', 'div class="header"', 'div class="footer"', 'div class="copyright"', 'div class="widget"', 'div class="login"']
 
 
-def labelled_pages(count: int = 900, seed: int = 3) -> list[tuple[str, set[str]]]:
-    """Made-up pages in many common layouts, each with the texts of its main blocks."""
+def labelled_pages(count: int = 1200, seed: int = 3) -> list[tuple[str, set[str]]]:
+    """Made-up pages in many common layouts, each with the texts of its main blocks.
+
+    In about half of them the article stands in a container whose name says nothing, or in none.
+    """
     rng = random.Random(seed)
 
-    def words(most: int) -> str:
-        return " ".join("".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(1, 10))) for _ in range(rng.randint(1, most)))
+    def word() -> str:
+        return "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(1, 10)))
+
+    def phrase(most: int) -> str:
+        return " ".join(word() for _ in range(rng.randint(1, most))).capitalize()
+
+    def prose(most: int) -> str:
+        left, out = rng.randint(2, most), []
+        while left > 0:
+            out.append(phrase(min(left, 20)).replace(" ", ", " if rng.random() < 0.3 else " ", 1) + rng.choice("......?!:"))
+            left -= out[-1].count(" ") + 1
+        return " ".join(out)
 
     def inside(container: str, content: str) -> str:
-        return f"<{container}>{content}</{container.split(' ')[0]}>"
+        return f"<{container}>{content}</{container.split(' ')[0]}>" if container else content
+
+    def links() -> str:
+        one, around = rng.choice([("li", "ul"), ("li", "ul"), ("p", ""), ("span", "div"), ("td", "table")])
+        return inside(around, "".join(f'<{one}><a href="/">{phrase(rng.choice([2, 3, 9]))}</a></{one}>' for _ in range(rng.randint(1, 6))))
 
-    def other() -> str:
-        links = "".join(f'<li><a href="/">{words(3)}</a></li>' for _ in range(rng.randint(1, 5)))
-        return inside(rng.choice(OTHER), rng.choice([f"<ul>{links}</ul>", words(12), f"<p>{words(60)}</p>", f"<h3>{words(5)}</h3><p>{words(40)}</p><p>{words(20)}</p>"]))
+    def other(named: bool = True) -> str:
+        if not named or rng.random() < 0.15:
+            return inside(rng.choice(["div", "div", "", f'div class="{word()}"']), rng.choice([links(), links(), f"<p>© {phrase(8)}</p>", f"<p>Copyright {phrase(5)}.</p>"]))
+        return inside(rng.choice(OTHER), rng.choice([
+            links(), phrase(12), prose(12), f"<p>{prose(60)}</p>", f"<h3>{phrase(5)}</h3>{links()}", f"<h3>{phrase(5)}</h3><p>{prose(40)}</p><p>{prose(20)}</p>"]))
 
     out = []
     for _ in range(count):
         texts: set[str] = set()
         body = []
-        for k in range(rng.randint(1, 8)):
-            texts.add(text := words(rng.choice([3, 20, 120])))
-            tag = rng.choice(["h1", "h2"] if k == 0 else ["p", "p", "p", "p", "p", "h2", "h3", "blockquote", "li", "pre", "div", "td"])
-            shown = text if rng.random() < 0.8 else text.replace(" ", ' <a href="/">', 1) + "</a>" if " " in text else text
-            body.append(f"<header><{tag}>{shown}</{tag}></header>" if k == 0 and rng.random() < 0.15 else f"<{tag}>{shown}</{tag}>")
-            if rng.random() < 0.12:
+
+        def shown(text: str) -> str:
+            texts.add(text)
+            return text if rng.random() < 0.8 or " " not in text else text.replace(" ", ' <a href="/">', 1) + "</a>" if rng.random() < 0.3 else f"<b>{text}</b>"
+
+        telling = rng.random() < 0.5
+        if rng.random() < 0.9:
+            head = f"<{(tag := rng.choice(['h1', 'h1', 'h2']))}>{shown(phrase(12))}</{tag}>"
+            body.append(f"<header>{head}</header>" if rng.random() < 0.15 else head)
+        for _ in range(rng.randint(1 if telling else 2, 8)):
+            kind = rng.random()
+            if kind < 0.1:
+                body.append(inside(rng.choice(["ul", "ol"]), "".join(f"<li>{shown(rng.choice([phrase, prose])(12))}</li>" for _ in range(rng.randint(2, 5)))))
+            elif kind < 0.14:
+                body.append("<table>" + "".join(f"<tr><th>{shown(phrase(3))}</th><td>{shown(phrase(4))}</td></tr>" for _ in range(rng.randint(1, 4))) + "</table>")
+            elif kind < 0.18:
+                body.append(f'<figure><img src="a.png"><figcaption>{shown(phrase(9))}</figcaption></figure>')
+            elif kind < 0.3:
+                body.append(f"<{(tag := rng.choice(['h2', 'h3']))}>{shown(phrase(8))}</{tag}><p>{shown(prose(60))}</p>")
+            else:
+                tag = rng.choice(["p"] * 8 + ["blockquote", "pre", "div"])
+                body.append(f"<{tag}>{shown(prose(rng.choice([8, 30, 120])))}</{tag}>")
+            if telling and rng.random() < 0.06:  # a licence line of the text itself
+                body.append(f"<p>{shown(rng.choice(['All rights reserved.', f'Copyright {phrase(6)}', f'© {phrase(4)}.', f'{phrase(5)} cookies {phrase(5)}.']))}</p>")
+            if rng.random() < 0.1:
                 body.append(other())
-        page = inside(rng.choice(MAIN), "".join(body))
+        plain = rng.choice(["", "div", "div", "section", f'div class="{word()}"', f'div id="{word()}"', "td"])
+        page = inside(rng.choice(MAIN) if telling else plain, "".join(body))
         if rng.random() < 0.3:
             page = inside(rng.choice(["div", 'div class="wrapper"', 'div id="page"', "main"]), page)
-        before, after = ("".join(other() for _ in range(rng.randint(0, 3))) for _ in range(2))
-        out.append((f"<html><head><title>{words(6)}</title></head><body>{before}{page}{after}</body></html>", texts))
+        elif rng.random() < 0.08:
+            page = f"<table><tr><td>{links()}</td><td>{page}</td></tr></table>"
+        before, after = ("".join(other(rng.random() < 0.8) for _ in range(rng.randint(0, 3))) for _ in range(2))
+        out.append((f"<html><head><title>{phrase(6)}</title></head><body>{before}{page}{after}</body></html>", texts))
     return out
 
 
