@@ -199,7 +199,7 @@ def test_archives_round_trip_and_survive_damage(spark, tmp_path):
     plain = zlib.decompress(members[3], 31)
     data = members[0] + bytes(broken) + members[2][:40] + members[2] + plain + plain[: len(plain) - 900] + plain
     found = list(archives.salvage(data))
-    assert [f["WARC-Record-ID"] for _, _, gap, f, _ in found if gap is None] == [f"<urn:page:{k}>" for k in (0, 2, 3, 3)]
+    assert [f["warc-record-id"] for _, _, gap, f, _ in found if gap is None] == [f"<urn:page:{k}>" for k in (0, 2, 3, 3)]
     assert sum(n for _, n, *_ in found) == len(data) and sum(gap is not None for _, _, gap, *_ in found) == 2
 
 
@@ -211,7 +211,7 @@ def test_archives_keep_pages_with_very_long_urls(spark, tmp_path):
     assert sorted((r.page_id, r.gap, r.record_type, r.url, bytes(r.payload).decode()) for r in rows) == [
         (1, None, "revisit", "http://a", ""), (2, None, "response", url, big), (3, None, "response", url, "small")]
     plain = zlib.decompress(archives.record(4, url, b"small"), 31)
-    assert [(gap, f.get("WARC-Target-URI")) for _, _, gap, f, _ in archives.salvage(plain + plain)] == [(None, url)] * 2
+    assert [(gap, f.get("warc-target-uri")) for _, _, gap, f, _ in archives.salvage(plain + plain)] == [(None, url)] * 2
 
 
 def test_archives_compressed_as_a_whole_give_every_record(spark, tmp_path):
