@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from ledgerlens.llm import bit_codes, cover_tree
+from ledgerlens.llm.vectors import bounds, centres, in_reach, index_blocks, loaded, nearest
 
 SCHEMA = "vec_id long, vector array<double>, rank string"
 
@@ -53,3 +54,25 @@ def test_few_vectors_give_short_lists(spark):
     assert search(spark, cover_tree.top_inner_products, table, 100, 10) == {0: [(11.0, 1)]}
     assert search(spark, bit_codes.near_vectors, table[:2], 1, 20) == {0: [(11.0, 1)], 1: [(11.0, 0)]}
     assert search(spark, bit_codes.near_vectors, [], 1, 20) == {}
+
+
+def test_far_blocks_are_skipped_and_nothing_is_lost(spark):
+    rng = np.random.default_rng(6)
+    middles = 100 * rng.normal(size=(12, 16))
+    table = [(k, np.floor(middles[k % 12] + rng.normal(size=16)).tolist(), "") for k in range(1500)]
+    table += [(k, table[0][1], "") for k in range(1500, 2200)]  # a third of all rows are one vector
+    vectors = spark.createDataFrame(table, SCHEMA)
+    queries = vectors.where("vec_id % 50 = 0")
+    found: dict[int, list] = {}
+    for r in nearest(vectors, queries, 10, cover_tree.build, cover_tree.search, "long", rows=50).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    truth = brute(table, 50, 10)
+    assert found == truth
+    known = centres(vectors, 50)
+    data, asked = (index_blocks(t, known, cover_tree.build, 50, "blocks") for t in (vectors, queries))
+    pairs = bounds(asked, data)
+    worst = [(q, float(best[-1][0])) for q, best in truth.items()]
+    blocks = [(r.dim, r.region, r.part, i) for r in asked.collect() for i in loaded(r.arrays)["ids"].tolist()]
+    floors = spark.createDataFrame(blocks, "dim int, query_region int, query_part int, id long").join(
+        spark.createDataFrame(worst, "id long, score double"), "id").groupBy("dim", "query_region", "query_part").agg({"score": "min"}).withColumnRenamed("min(score)", "floor")
+    assert in_reach(pairs, floors).count() < 0.4 * pairs.count()
