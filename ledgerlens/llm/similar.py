@@ -5,7 +5,8 @@ component. No step lists all pairs of a group.
 
 1. Documents with equal sets become one.
 2. Two similar sets share a known number of their first n-grams in any common order. The order puts
-   n-grams that many documents have last, so shared lines and passages bring few documents together.
+   n-grams last that many documents have, the more the later, so shared lines and passages bring few
+   documents together.
 3. Each set belongs to the group of its most typical relative. The token-group matrix says in which groups
    an n-gram occurs; a set looks only at groups that have enough of its first n-grams.
 4. A set is first compared with the typical member of such a group: all that are similar to it are connected.
@@ -36,8 +37,10 @@ SLICE_BYTES = 2_000_000
 #: So many of the most frequent n-grams are put last, at most. It sets the order only, never what is found.
 FREQUENT = 1_000_000
 #: An n-gram counts as frequent if so many documents of one batch have it.
-OFTEN = 8
+OFTEN = 3
+#: Blocks hold about so many sets at most, and sets of about so many n-grams in all.
 BLOCK = 512
+BLOCK_SHINGLES = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -88,8 +91,8 @@ def _by_slice(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, int, np.
         yield a, b, *shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], words)
 
 
-def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """The most frequent n-grams over all documents, at most ``FREQUENT``, in ascending order."""
+def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent n-grams over all documents, at most ``FREQUENT``, in ascending order, and how frequent each is (1 to 64)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             every = [np.zeros(0, np.uint64)] + [h for _, _, h, _ in _by_slice(batch, words)]
@@ -97,8 +100,11 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(value[n >= OFTEN].view(np.int64)), pa.array(n[n >= OFTEN])], names=["shingle", "n"])
 
     counts = docs.select("doc_id", "text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toPandas()
-    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
+    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).select(
+        "shingle", (F.floor(F.log2("n")) + 1).cast("byte").alias("level")).toPandas()
+    value = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(value)
+    return value[order], top["level"].to_numpy(np.int8)[order]
 
 
 def _first(n: np.ndarray, percent: int) -> np.ndarray:
@@ -115,13 +121,14 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = np.append(sent.value, np.uint64(2**64 - 1))
+        often, level = np.append(sent.value[0], np.uint64(2**64 - 1)), np.append(sent.value[1], np.int8(1))
         for batch in batches:
             for a, b, h, at in _by_slice(batch, words):
                 n = np.diff(at)
                 row = np.repeat(np.arange(b - a), n)
-                common = often[np.searchsorted(often, h)] == h
-                order = np.lexsort((h, common, row))
+                place = np.searchsorted(often, h)
+                common = often[place] == h
+                order = np.lexsort((h, np.where(common, level[place], 0), row))
                 first = np.where(n > 0, _first(n, percent) + _first(n, percent) // 3, 0)
                 need = _first(-(-percent * n // 100), percent) // 3 + 1  # of the smallest similar set
                 head = np.arange(len(h)) - at[:-1][row] < first[row]
@@ -154,13 +161,18 @@ def _level(n: str, percent: int) -> Column:
     return F.floor(F.log(F.col(n).cast("double")) / F.log(F.lit(100 / percent))).cast("int")
 
 
+def _parts(n: str, blocks: int) -> Column:
+    """How many parts sets of sizes ``n`` need if each part may be as large as ``blocks`` blocks."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / (blocks * BLOCK), F.sum(n) / (blocks * BLOCK_SHINGLES))).cast("int")
+
+
 def open_block(members: np.ndarray, sets: list[np.ndarray], visitors: np.ndarray, visiting: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between visitors and the members of a block, if the block's union allows any; enough of them to connect all that are linked."""
     union, at = np.unique(np.concatenate(sets), return_inverse=True)
     sizes = np.array([len(s) for s in sets])
-    has = np.zeros((len(sets), len(union)), np.float32)
-    has[np.repeat(np.arange(len(sets)), sizes), at] = 1
-    owners = has.sum(axis=0)
+    holder = np.repeat(np.arange(len(sets)), sizes)[np.argsort(at, kind="stable")]  # who has the first n-gram of the union, the second, ...
+    owners = np.bincount(at)
+    begin = np.cumsum(owners) - owners
     inside = set(members.tolist())
     links, tied = [], {m: m for m in inside}
 
@@ -172,11 +184,13 @@ def open_block(members: np.ndarray, sets: list[np.ndarray], visitors: np.ndarray
     for node, own in zip(visitors.tolist(), visiting):
         place = np.searchsorted(union, own)
         found = place[union[np.minimum(place, len(union) - 1)] == own]
+        many = owners[found]
         # Its own n-grams count only if another member has them, too.
-        most = int((owners[found] > (node in inside)).sum())
+        most = int((many > (node in inside)).sum())
         if 100 * most < percent * max(len(own), len(own) + sizes.min() - most):
             continue
-        shared = has[:, found].sum(axis=1)
+        each = np.repeat(begin[found] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        shared = np.bincount(holder[each], minlength=len(sets))
         tied.setdefault(node, node)
         for member in members[100 * shared >= percent * (len(own) + sizes - shared)].tolist():
             if (x := root(member)) != (y := root(node)):
@@ -185,15 +199,28 @@ def open_block(members: np.ndarray, sets: list[np.ndarray], visitors: np.ndarray
     return links
 
 
-def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar ones among distinct sets (node, n, own, head)."""
+def _led(rows: DataFrame) -> DataFrame:
+    """``rows`` (shingle, often, typical) whose n-gram another set has, too, with the most typical of its sets as ``leader``.
+
+    A frequent n-gram may be in a third of all sets. Its leader is found by an aggregate, which combines
+    before the shuffle, and joined; rows of other n-grams are few and just meet.
+    """
     same = Window.partitionBy("shingle")
-    typical = F.struct((F.col("own") / F.col("n")).alias("share"), "node")
-    shared = stored(sets.select("node", "need", typical.alias("typical"), F.explode("head").alias("shingle"))
-                    .withColumn("leader", F.min("typical").over(same)).withColumn("last", F.max("typical").over(same))
-                    .where("leader < last").select("shingle", "node", "need", "typical"), "shared-shingles")
-    likely = shared.groupBy("node").agg(F.count(F.lit(1)).alias("found"), F.first("need").alias("need")).where("found >= need").select("node")
-    every, shared = shared, stored(shared.join(likely, "node").withColumn("leader", F.min("typical").over(same)).drop("typical"), "likely-shingles")
+    rare = rows.where("NOT often").withColumn("leader", F.min("typical").over(same)).withColumn("last", F.max("typical").over(same))
+    often = rows.where("often")
+    leaders = often.groupBy("shingle").agg(F.min("typical").alias("leader"), F.max("typical").alias("last"))
+    return rare.unionByName(often.join(leaders, "shingle")).where("leader < last").drop("last")
+
+
+def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar ones among the distinct sets (node, n, own, need, head) of a stored table, which is deleted."""
+    typical = F.struct(F.floor(1000 * F.col("own") / F.col("n")).cast("int").alias("share"), "node", F.col("need").cast("int").alias("need"))
+    heads = sets.select("own", "head", typical.alias("typical")).select("own", "typical", F.posexplode("head").alias("place", "shingle"))
+    every = stored(_led(heads.select("shingle", (F.col("place") >= F.col("own")).alias("often"), "typical")).drop("leader"), "shared-shingles")
+    discard(sets)
+    likely = every.groupBy("typical.node").agg(F.count(F.lit(1)).alias("found"), F.first("typical.need").alias("need")).where("found >= need").select("node")
+    shared = stored(_led(every.join(likely, every["typical.node"] == likely["node"], "left_semi")).select(
+        "shingle", "typical.node", "typical.need", "leader"), "likely-shingles")
     discard(every)
     homes = stored(shared.groupBy("node").agg(F.min("leader")["node"].alias("home")), "shingle-groups")
     matrix = shared.select("shingle", "node").join(homes, "node").select("shingle", "home").distinct()
@@ -210,20 +237,20 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
     # All that met a typical member, in blocks of about one size; those unlike it visit the blocks of their own size.
     members = met.select("home", "node", "n")
     unlike = met.where("NOT linked").select("home", F.col("node").alias("visitor"), F.col("n").alias("visitor_n"))
-    crowd = members.groupBy("home").agg(F.count(F.lit(1)).alias("crowd"))
-    dealt = members.join(crowd, "home").join(unlike.select("home").distinct(), "home", "left_semi").select(
-        "home", "node", _level("n", percent).alias("level"), F.pmod(F.xxhash64("node"), F.ceil(F.col("crowd") / BLOCK)).cast("int").alias("part"))
+    members = members.join(unlike.select("home").distinct(), "home", "left_semi").withColumn("level", _level("n", percent))
+    parts = members.groupBy("home", "level").agg(_parts("n", 1).alias("parts"))
+    dealt = members.join(parts, ["home", "level"]).select("home", "node", "level", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"))
     # The same bound as for groups, now for blocks: enough first n-grams must be with others in the block.
     holds = dealt.join(shared, "node").groupBy("home", "level", "part", "shingle").agg(F.count(F.lit(1)).alias("owners"), F.min("node").alias("owner"))
     asks = unlike.join(shared, F.col("visitor") == F.col("node")).select(
-        "home", "visitor", "need", "shingle", _level("visitor_n", percent).alias("visitor_level"))
+        "home", "visitor", "need", "shingle", "visitor_n", _level("visitor_n", percent).alias("visitor_level"))
     calls = (asks.join(holds, ["home", "shingle"]).where("abs(level - visitor_level) <= 1 AND (owners > 1 OR owner != visitor)")
-             .groupBy("home", "level", "part", "visitor").agg(F.count(F.lit(1)).alias("found"), F.first("need").alias("need"))
-             .where("found >= need").select("home", "level", "part", F.col("visitor").alias("node")))
+             .groupBy("home", "level", "part", "visitor").agg(F.count(F.lit(1)).alias("found"), F.first("need").alias("need"), F.first("visitor_n").alias("n"))
+             .where("found >= need").select("home", "level", "part", F.col("visitor").alias("node"), "n"))
     called = stored(calls, "shingle-calls")
     discard(shared)
     block = ["home", "level", "part"]
-    turns = called.groupBy(*block).agg(F.ceil(F.count(F.lit(1)) / (4 * BLOCK)).cast("int").alias("turns"))  # many visitors come in turns
+    turns = called.groupBy(*block).agg(_parts("n", 4).alias("turns"))  # many visitors come in turns
     asked = dealt.join(turns, block).select(*block, "node", F.explode(F.sequence(F.lit(1), "turns")).alias("turn"))
     calls = called.join(turns, block).select(*block, "node", (F.pmod(F.xxhash64("node"), "turns") + 1).cast("int").alias("turn"))
     rows = asked.withColumn("visits", F.lit(False)).unionByName(calls.withColumn("visits", F.lit(True))).join(full, "node")
@@ -244,11 +271,14 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id among all that links lead to) of each document."""
-    each = sketches(docs, words, percent)
     keys = ["n", "key_1", "key_2"]
-    sets = each.where("n > 0 AND doc_id IS NOT NULL").groupBy(*keys).agg(
-        F.min("doc_id").alias("node"), F.first("own").alias("own"), F.first("need").alias("need"), F.first("head").alias("head"))
-    found = components(similar_sets(sets, docs, words, percent))
+    sketched = sketches(docs, words, percent)
+    heads = stored(sketched.where("n > 0 AND doc_id IS NOT NULL").groupBy(*keys).agg(
+        F.min("doc_id").alias("node"), F.first("own").alias("own"), F.first("need").alias("need"), F.first("head").alias("head")), "shingle-heads")
+    each = stored(sketched.select("doc_id", *keys), "shingle-keys")
+    discard(sketched)
+    found = components(similar_sets(heads, docs, words, percent))
+    sets = each.where("n > 0 AND doc_id IS NOT NULL").groupBy(*keys).agg(F.min("doc_id").alias("node"))
     named = sets.join(found, "node", "left").select(*keys, F.coalesce("component", "node").alias("component"))
     return each.select("doc_id", *keys).join(named, keys, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
