@@ -2,13 +2,15 @@
 
 A rollup on some dimensions can answer every request that uses no others. How many rows it would have
 is the number of different combinations of its dimensions' values. Counting those exactly would take
-a distinct count for each set of dimensions; here the lines are read once, reduced to their different combinations, and
-counted for all sets together with mergeable sketches of a fixed size.
+a distinct count for each set of dimensions; here the lines are read once, and every line goes into one mergeable
+sketch of a fixed size for each set. No line is copied, shuffled or sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.model import DEFAULT_MODEL, SemanticModel
@@ -36,11 +38,12 @@ def rollup_advice(fact: DataFrame, requests: DataFrame, model: SemanticModel = D
         return advice.select("dimensions", "requests", "covered_requests", F.lit(1).cast("long").alias("rollup_rows"))
 
     needed = [(i, d) for i, d in enumerate(dims) if any(mask >> i & 1 for mask in wide)]
-    marks = fact.select(*[F.xxhash64(F.lit(d), model.dimension(d).column()).alias(f"h{i}") for i, d in needed]).distinct()
-    copies = marks.withColumn("mask", F.explode(F.array(*[F.lit(mask).cast("long") for mask in wide])))
-    combined = F.lit(0).cast("long")
-    for i, _ in needed:
-        combined = combined.bitwiseXOR(F.when(F.col("mask").bitwiseAND(F.lit(1 << i)) != 0, F.col(f"h{i}")).otherwise(F.lit(0)))
-    sizes = copies.groupBy("mask").agg(F.hll_sketch_estimate(F.hll_sketch_agg(combined, F.lit(SKETCH_SIZE))).alias("size"))
+    marks = fact.select(*[F.xxhash64(F.lit(d), model.dimension(d).column()).alias(f"h{i}") for i, d in needed])
+
+    def combined(mask: int) -> Column:
+        return reduce(Column.bitwiseXOR, [F.col(f"h{i}") for i, _ in needed if mask >> i & 1])
+
+    sketches = marks.agg(*[F.hll_sketch_agg(combined(mask), F.lit(SKETCH_SIZE)).alias(f"s{mask}") for mask in wide])
+    sizes = sketches.select(F.explode(F.array(*[F.struct(F.lit(mask).cast("long").alias("mask"), F.hll_sketch_estimate(f"s{mask}").alias("size")) for mask in wide])).alias("s")).select("s.*")
     return advice.join(sizes, "mask", "left").select(
         "dimensions", "requests", "covered_requests", F.when(F.col("mask") == 0, 1).otherwise(F.coalesce("size", F.lit(0))).cast("long").alias("rollup_rows"))

@@ -1,10 +1,10 @@
-"""Steps whose plans must not depend on a table fitting into one machine's memory."""
+"""Steps whose plans must not depend on a table fitting into one machine's memory or on copies of every line."""
 
 from __future__ import annotations
 
 import re
 
-from ledgerlens.plans.requests import replay_answers
+from ledgerlens.plans.requests import replay_answers, rollup_advisor
 
 
 def plan_of(df) -> str:
@@ -14,3 +14,8 @@ def plan_of(df) -> str:
 def test_replay_broadcasts_no_questions(spark, data_root):
     joins = re.findall(r"BroadcastHashJoin .*", plan_of(replay_answers(spark, f"{data_root}/sf0.001")))
     assert all("LeftSemi" in join for join in joins), joins  # only the hours with questions, which time bounds
+
+
+def test_rollup_sizes_shuffle_no_lines(spark, data_root):
+    plan = plan_of(rollup_advisor(spark, f"{data_root}/sf0.001"))
+    assert "hll_sketch_agg" in plan and not re.search(r"hashpartitioning\(h\d", plan)
