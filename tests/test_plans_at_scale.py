@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from ledgerlens.operators.requests import LINES, asked_once, for_each_request, sources_of_sets
 from ledgerlens.plans.requests import replay_answers, rollup_advisor
 
 
@@ -19,3 +20,19 @@ def test_replay_broadcasts_no_questions(spark, data_root):
 def test_rollup_sizes_shuffle_no_lines(spark, data_root):
     plan = plan_of(rollup_advisor(spark, f"{data_root}/sf0.001"))
     assert "hll_sketch_agg" in plan and not re.search(r"hashpartitioning\(h\d", plan)
+
+
+def test_requests_for_the_same_are_answered_once(spark):
+    schema = "request_id long, metric string, filters array<struct<dimension:string,value:string>>, group_by array<string>"
+    asked = [(1, "revenue", [("region", "MEA")], None), (2, "revenue", [("region", "MEA")], None), (3, "revenue", [("region", "MEA")], []), (4, None, None, None), (5, None, None, None)]
+    once, same = asked_once(spark.createDataFrame(asked, schema))
+    assert sorted(r.request_id for r in once.collect()) == [1, 3, 4]
+    assert sorted(map(tuple, for_each_request(once.select("request_id", "metric"), same).collect()), key=str) == [(r[0], r[1]) for r in asked]
+
+
+def test_few_sets_are_summed_from_the_lines():
+    members = {0: 400, 1: 30, 2: 6, 3: 5, 4: 5, 5: 4}
+    pairs = {1 << i | 1 << j for i in members for j in members if i != j}
+    source = sources_of_sets(pairs, members, 10**8)
+    assert pairs <= source.keys() and all(above == LINES or above & mask == mask != above for mask, above in source.items())
+    assert list(source.values()).count(LINES) == 1
