@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from ledgerlens.operators.requests import LINES, asked_once, for_each_request, sources_of_sets
+from ledgerlens.operators.requests import LINES, asked_once, for_each_request, order_counts, sources_of_sets
 from ledgerlens.plans.requests import replay_answers, rollup_advisor
+from ledgerlens.sources.tables import revenue_lines
 
 
 def plan_of(df) -> str:
@@ -36,3 +37,9 @@ def test_few_sets_are_summed_from_the_lines():
     source = sources_of_sets(pairs, members, 10**8)
     assert pairs <= source.keys() and all(above == LINES or above & mask == mask != above for mask, above in source.items())
     assert list(source.values()).count(LINES) == 1
+
+
+def test_order_counts_make_no_copy_of_lines_for_each_request(spark, data_root):
+    asked = spark.createDataFrame([(1, "order_count", [], ["region"])], "request_id long, metric string, filters array<struct<dimension:string,value:string>>, group_by array<string>")
+    plan = plan_of(order_counts(revenue_lines(spark, f"{data_root}/sf0.001"), asked))
+    assert "hashpartitioning(order_id" in plan and "distinct order_id" not in plan
