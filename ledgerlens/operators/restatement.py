@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import quarter_of, sale_date, utc_month, year_of
 from ledgerlens.functions.numeric import exact_round_ratio
 from ledgerlens.operators.lines import first_deliveries
+from ledgerlens.sources.durable import written
 
 _AMOUNTS = ("revenue", "profit")
 _CHANGES = ("lines", *[f"{a}_{kind}" for a in _AMOUNTS for kind in ("sum", "n")])
@@ -39,8 +40,8 @@ def restatements(lines: DataFrame, corrections: DataFrame) -> DataFrame:
     day = sale_date("date")
     first = first_deliveries(lines.select("line_id", "loaded_at", "source_file", *[c for c in lines.columns if c not in ("line_id", "loaded_at", "source_file")]),
                              with_count=False)
-    landed = first.where(day.isNotNull()).select("line_id", year_of(day).alias("year"), quarter_of(day).alias("quarter"),
-                                                 utc_month(F.col("loaded_at")).alias("landing"), *_AMOUNTS)
+    landed = written(first.where(day.isNotNull()).select("line_id", year_of(day).alias("year"), quarter_of(day).alias("quarter"),
+                                                         utc_month(F.col("loaded_at")).alias("landing"), *_AMOUNTS), "first-deliveries")
     keys = ["year", "quarter", "as_of"]
     as_delivered = _worth(F.lit(None).cast("string"), {a: F.col(a) for a in _AMOUNTS})
     landings = landed.select("year", "quarter", F.col("landing").alias("as_of"), *[v.alias(c) for c, v in as_delivered.items()])
