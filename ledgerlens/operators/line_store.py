@@ -5,9 +5,9 @@ still be missing. A correction that comes before its line waits there until the
 Both are a smallest or greatest value, so deliveries and corrections may be merged in any order, in any
 portions and more than once, and the store ends up the same. A run that was cut short is simply repeated.
 
-Rows are split into parts by a hash of ``line_id``. A merge first looks for what is new to the store, then
-rewrites only the parts that it touches, together with their additive metric parts by country and
-sale quarter; published metrics are sums over those small tables, not over the lines.
+Rows are split into parts by a hash of ``line_id``. A merge reads the parts that its rows belong to, deals old and
+new rows out once, and keeps what it wrote of the parts where a line changed, together with their additive metric
+parts by country and sale quarter; published metrics are sums over those small tables, not over the lines.
 """
 
 from __future__ import annotations
@@ -62,32 +62,30 @@ def current_lines(store: DataFrame) -> DataFrame:
 class LineStore:
     """Durable current lines under ``root``; see the module's description."""
 
-    def __init__(self, spark: SparkSession, root: str, parts: int = 32):
+    def __init__(self, spark: SparkSession, root: str, parts: int = 256):
         self.table = PartedTable(spark, root, "line_id", parts)
 
     def merge(self, lines: DataFrame | None = None, corrections: DataFrame | None = None) -> list[int]:
         """Take in deliveries and corrections; returns the parts that changed, none if nothing was new."""
         table = self.table
-        given = line_events(lines, corrections).withColumn("part", table.part()).groupBy("part", "line_id").agg(_first_delivery(), _deciding_correction())
-        version = max(table.next_version("news"), table.next_version("lines"))
-        known = table.read("lines")
-        if known is None:
-            stored = table.write("lines", version, given)
-            touched = self._parts_of(stored)
-        else:
-            old = known.select("part", "line_id", F.col("delivery").alias("old_delivery"), F.col("correction").alias("old_correction"))
-            earlier = F.coalesce(F.col("delivery") < F.col("old_delivery"), F.col("delivery").isNotNull() & F.col("old_delivery").isNull())
-            later = F.coalesce(F.col("correction") > F.col("old_correction"), F.col("correction").isNotNull() & F.col("old_correction").isNull())
-            news = table.write("news", version, given.join(old, ["part", "line_id"], "left").where(earlier | later).select(given.columns))
-            touched = self._parts_of(news)
-            if touched:
-                merged = table.read("lines", touched).unionByName(news).groupBy("part", "line_id").agg(_first_delivery(), _deciding_correction())
-                stored = table.write("lines", version, merged)
+        events = line_events(lines, corrections).withColumn("stored", F.lit(False))
+        version = table.next_version("lines")
+        if table.versions():
+            known = table.read("lines", self._parts_of(events.select(table.part().alias("part"))))
+            if known is not None:
+                events = events.unionByName(known.select("line_id", "delivery", "correction", F.lit(True).alias("stored")))
+        before = [F.min(F.when(F.col("stored"), F.col(c))).alias(f"old_{c}") for c in ("delivery", "correction")]
+        merged = table.dealt(events).groupBy("part", "line_id").agg(_first_delivery(), _deciding_correction(), *before)
+        same = F.col("delivery").eqNullSafe(F.col("old_delivery")) & F.col("correction").eqNullSafe(F.col("old_correction"))
+        written = table.write("lines", version, merged.select("part", "line_id", "delivery", "correction", (~same).alias("changed")))
+        touched = self._parts_of(written.where("changed"))
+        table.discard("lines", version, sorted(set(self._parts_of(written)) - set(touched)))
         if not touched:
             return []
+        stored = table.spark.read.schema(written.schema).parquet(table.folder("lines", version)).drop("changed")
         day = sale_date("date")
         sums = current_lines(stored).groupBy("part", "country", year_of(day).alias("year"), quarter_of(day).alias("quarter"))
-        table.write("sums", version, sums.agg(F.count(F.lit(1)).alias("lines"), *part_aggregates(PARTS)))
+        table.write("sums", version, sums.agg(F.count(F.lit(1)).alias("lines"), *part_aggregates(PARTS)).repartition("part"))
         table.commit(version, touched)
         return touched
 

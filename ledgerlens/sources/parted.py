@@ -3,7 +3,8 @@
 Each commit writes the changed parts of one or more datasets into new version folders
 (``<dataset>/v=000003/part=7``) and then, as its last step, a small log of which version every part is in.
 Readers follow the log, so they see all of a commit or nothing of it; files of a commit that was
-cut short are never read. Parts that a commit leaves alone keep their files. Nothing is deleted.
+cut short are never read. Parts that a commit leaves alone keep their files. Only files that a commit
+has just written and doesn't need are deleted.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from ledgerlens.sources.durable import SnapshotTable, _fs
 class PartedTable:
     """Datasets under ``root`` that share a key and a number of parts.
 
-    One task writes a part, so choose ``parts`` such that a part fits one task well (about a
-    gigabyte). A table keeps the number of parts it was created with.
+    One task writes a part, so choose ``parts`` such that a part fits one task well (about a million
+    rows). A table keeps the number of parts it was created with.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, parts: int = 32):
@@ -35,11 +36,15 @@ class PartedTable:
         """The part that a row belongs to."""
         return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``part``, each part in one task."""
+        return rows.withColumn("part", self.part()).repartition("part")
+
     def versions(self) -> dict[int, int]:
         """The version that each written part is in."""
         return {r["part"]: r["version"] for r in self._entries()}
 
-    def _folder(self, dataset: str, version: int) -> str:
+    def folder(self, dataset: str, version: int) -> str:
         return f"{self.root}/{dataset}/v={version:06d}"
 
     def next_version(self, dataset: str) -> int:
@@ -50,8 +55,14 @@ class PartedTable:
 
     def write(self, dataset: str, version: int, rows: DataFrame) -> DataFrame:
         """Write ``rows``, which have their ``part``, for a commit that follows; returns them as stored."""
-        rows.repartition("part").write.partitionBy("part").parquet(self._folder(dataset, version))
-        return self.spark.read.schema(rows.schema).parquet(self._folder(dataset, version))
+        rows.write.partitionBy("part").parquet(self.folder(dataset, version))
+        return self.spark.read.schema(rows.schema).parquet(self.folder(dataset, version))
+
+    def discard(self, dataset: str, version: int, parts: list[int]) -> None:
+        """Delete ``parts`` that ``write`` has just written and that no commit will name."""
+        for part in parts:
+            fs, path = _fs(self.spark, f"{self.folder(dataset, version)}/part={part}")
+            fs.delete(path, True)
 
     def commit(self, version: int, changed: list[int]) -> None:
         """Make ``version`` the current one of the ``changed`` parts."""
@@ -66,9 +77,9 @@ class PartedTable:
                 wanted.setdefault(version, []).append(part)
         paths = []
         for version, parts in wanted.items():
-            fs, folder = _fs(self.spark, self._folder(dataset, version))
+            fs, folder = _fs(self.spark, self.folder(dataset, version))
             there = {s.getPath().getName() for s in fs.listStatus(folder)}
-            paths += [f"{self._folder(dataset, version)}/part={p}" for p in parts if f"part={p}" in there]
+            paths += [f"{self.folder(dataset, version)}/part={p}" for p in parts if f"part={p}" in there]
         if not paths:
             return None
         return self.spark.read.option("basePath", f"{self.root}/{dataset}").parquet(*paths).drop("v")
