@@ -38,6 +38,13 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
+def has_files(spark: SparkSession, source: str) -> bool:
+    """True when a file stream over ``source``, a folder or a glob, has a file to read."""
+    fs, p = _fs(spark, source)
+    found = [st for st in fs.globStatus(p) or [] if not st.getPath().getName().startswith(("_", "."))]
+    return any(not st.isDirectory() or has_files(spark, f"{st.getPath()}/*") for st in found)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a fresh folder under the shared checkpoint root and read back.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.line_store import LineStore
 from ledgerlens.operators.questions import tagged
 from ledgerlens.operators.requests import validation
-from ledgerlens.sources.durable import stream_source_path
+from ledgerlens.sources.durable import has_files, stream_source_path
 from ledgerlens.sources.tables import LINE_CORRECTIONS, METRIC_REQUESTS, QUESTION_LOG
 from ledgerlens.streaming.aggregates import MergedTotals
 
@@ -62,15 +62,16 @@ def corrections_stream(spark: SparkSession, lines: DataFrame, corrections: str,
                        files_per_trigger: int | None = None):
     """Apply the correction feed as a stream, merging each micro-batch into the current lines.
 
-    The store starts from the deliveries in ``lines``. A batch rewrites only the parts of it that the
-    batch changes. Batches may arrive out of order, and a replayed batch changes nothing.
+    The store starts from the deliveries in ``lines``, which are written together with the first batch, if there is
+    one. A batch rewrites only the parts of it that the batch changes. Batches may arrive out of order, and a
+    replayed batch changes nothing.
     """
     store = LineStore(spark, f"{root}/lines")
-    if not store.table.versions():
+    if not store.table.versions() and not has_files(spark, stream_source_path(spark, corrections)):
         store.merge(lines)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        store.merge(corrections=batch)
+        store.merge(None if store.table.versions() else lines, batch)
 
     q = (_stream(spark, LINE_CORRECTIONS, corrections, files_per_trigger).writeStream.foreachBatch(apply)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
