@@ -41,9 +41,12 @@ def redelivery_report(df: DataFrame) -> DataFrame:
     """Lines delivered more than once: how often, from how many files, over what time, exact copies.
 
     Deliveries are first counted per (line, loaded_at, source_file), so exact copies collapse
-    before the per-line aggregate.
+    before the per-line aggregate. Rows are dealt out by line once, before any of it: these rows are short, and
+    tasks cut by the size of what they read would have millions of lines to keep in memory.
     """
-    per_copy = df.groupBy("line_id", "loaded_at", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.select("line_id", "loaded_at", "source_file").repartition(tasks, "line_id")
+    per_copy = dealt.groupBy("line_id", "loaded_at", "source_file").agg(F.count(F.lit(1)).alias("n"))
     out = per_copy.groupBy("line_id").agg(
         F.sum("n").alias("deliveries"),
         F.count_distinct("source_file").alias("files"),
