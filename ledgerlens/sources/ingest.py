@@ -55,10 +55,14 @@ def read_exports(spark: SparkSession, path: str | list[str], schema: T.StructTyp
     return reader.csv(path).select(*[F.when(F.col(c) == _QUOTED_EMPTY, "").otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in schema.names])
 
 
+#: A CSV file whose values may hold line breaks is read by one task, so no file gets more rows than this.
+CSV_FILE_ROWS = 250_000
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", timestamp_format: str = CSV_TIMESTAMP_FORMAT,
-              null_value: str = CSV_NULL) -> None:
-    """Write rows as CSV with a header that ``csv_scan`` reads back exactly."""
-    (df.write.option("header", True).option("sep", sep).option("timestampFormat", timestamp_format)
+              null_value: str = CSV_NULL, compression: str = "none") -> None:
+    """Write rows as CSV files of bounded size with a header, which ``csv_scan`` reads back exactly."""
+    (df.write.option("header", True).option("maxRecordsPerFile", CSV_FILE_ROWS).option("compression", compression).option("sep", sep).option("timestampFormat", timestamp_format)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", null_value).option("quote", '"').option("escape", '"').csv(path))
 
