@@ -99,6 +99,11 @@ def reject_reason(date_col: str = "date"):
             .when(churn.isNotNull() & ~churn.isin(0, 1), F.lit("bad_churn_flag")))
 
 
+_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+#: A task keeps files of so many years open. It needs to sort only what is left when it meets more.
+OPEN_YEARS = 20
+
+
 @dataclass(frozen=True)
 class IngestReport:
     accepted: int
@@ -127,10 +132,15 @@ def ingest_validated(df: DataFrame, table: str, quarantine: str, counts: str | N
     """
     checked = df.withColumn("_reason", reject_reason())
     good = accepted_rows(df)
-    good.write.mode("overwrite").partitionBy("year").parquet(table)
+    spark = df.sparkSession
+    before = spark.conf.get(_WRITERS)
+    spark.conf.set(_WRITERS, OPEN_YEARS)
+    try:
+        good.write.mode("overwrite").partitionBy("year").parquet(table)
+    finally:
+        spark.conf.set(_WRITERS, before)
     bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     bad.write.mode("overwrite").parquet(quarantine)
-    spark = df.sparkSession
     accepted = spark.read.parquet(table).count()
     rejected = spark.read.parquet(quarantine).count()
     if counts is not None:
