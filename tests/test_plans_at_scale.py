@@ -4,9 +4,18 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.lines import first_deliveries
+from ledgerlens.operators.quality import redelivery_report
 from ledgerlens.operators.requests import LINES, asked_once, for_each_request, order_counts, sources_of_sets
+from ledgerlens.operators.restatement import restatements
 from ledgerlens.plans.requests import replay_answers, rollup_advisor
-from ledgerlens.sources.tables import revenue_lines
+from ledgerlens.sources import ingest
+from ledgerlens.sources.parted import PartedTable
+from ledgerlens.sources.tables import read_table, revenue_lines
+from ledgerlens.streaming.feeds import corrections_stream
+from ledgerlens.streaming.landing import ingest_stream
 
 
 def plan_of(df) -> str:
@@ -43,3 +52,54 @@ def test_order_counts_make_no_copy_of_lines_for_each_request(spark, data_root):
     asked = spark.createDataFrame([(1, "order_count", [], ["region"])], "request_id long, metric string, filters array<struct<dimension:string,value:string>>, group_by array<string>")
     plan = plan_of(order_counts(revenue_lines(spark, f"{data_root}/sf0.001"), asked))
     assert "hashpartitioning(order_id" in plan and "distinct order_id" not in plan
+
+
+def dealt_before_aggregating(df) -> bool:
+    """True if rows are exchanged once and no input split is aggregated before that."""
+    above, *below = plan_of(df).split("Exchange ")
+    return len(below) == 1 and "Aggregate" in above and "Aggregate" not in below[0]
+
+
+def test_first_deliveries_do_not_sort_input_splits(spark, data_root):
+    assert dealt_before_aggregating(first_deliveries(revenue_lines(spark, f"{data_root}/sf0.001")))
+
+
+def test_redeliveries_are_counted_after_one_exchange(spark, data_root):
+    assert dealt_before_aggregating(redelivery_report(revenue_lines(spark, f"{data_root}/sf0.001")))
+
+
+def test_restatements_exchange_whole_lines_once(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    plan = plan_of(restatements(revenue_lines(spark, folder), read_table(spark, folder, "line_corrections")))
+    assert "sales_rep" not in plan
+
+
+def test_line_store_deals_lines_out_once(spark, data_root, tmp_path):
+    dealt = PartedTable(spark, str(tmp_path), "line_id").dealt(revenue_lines(spark, f"{data_root}/sf0.001"))
+    assert dealt_before_aggregating(dealt.groupBy("part", "line_id").agg(F.min("sales_rep")))
+
+
+def test_lines_are_written_with_the_first_corrections(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    query, store = corrections_stream(spark, revenue_lines(spark, folder), f"{folder}/line_corrections.parquet", str(tmp_path))
+    query.awaitTermination()
+    assert set(store.table.versions().values()) == {1}
+
+
+def test_ingested_lines_are_stored_once(spark, data_root, tmp_path):
+    ingest_stream(spark, f"{data_root}/sf0.001/revenue_lines.parquet", str(tmp_path / "lines"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(list((tmp_path / "lines").glob("load=*"))) == 1 and not (tmp_path / "checkpoint" / "staging").exists()
+
+
+def test_csv_files_are_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "CSV_FILE_ROWS", 10)
+    ingest.write_csv(spark.range(0, 95, 1, 1), str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 10
+    assert ingest.csv_scan(spark, str(tmp_path / "csv")).count() == 95
+
+
+def test_years_beyond_the_open_files_are_ingested(spark, data_root, tmp_path, monkeypatch):
+    lines = revenue_lines(spark, f"{data_root}/odd")
+    monkeypatch.setattr(ingest, "OPEN_YEARS", 1)
+    report = ingest.ingest_validated(lines, str(tmp_path / "t"), str(tmp_path / "q"))
+    assert report.accepted == ingest.accepted_rows(lines).count() and report.accepted + report.rejected == lines.count()
