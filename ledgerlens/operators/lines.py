@@ -9,7 +9,8 @@ greatest ``corrected_at``, ties by the greatest ``correction_id``: ``void`` remo
 All of this is a single shuffle on ``line_id``: ``min``/``max`` over a struct whose first
 fields are the ordering keys picks one whole row per line inside the aggregate, so no group is
 ever collected. Rows are dealt out before they are aggregated: few lines are delivered twice, so
-aggregating each input split first would sort all of it and save nothing.
+aggregating each input split first would sort all of it and save nothing. The number of tasks follows the
+number of rows, so a task sorts what it gets in memory however long the history grows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import dealt_by
 from ledgerlens.sources.tables import FACT_COLUMNS
 
 CORRECTED_COLUMNS = ("revenue", "cost", "profit", "churn_flag", "csat_score")
@@ -29,7 +31,7 @@ def first_deliveries(lines: DataFrame, with_count: bool = True) -> DataFrame:
     rest = [c for c in lines.columns if c not in ("line_id", "loaded_at", "source_file")]
     first = F.min(F.struct("loaded_at", "source_file", *rest)).alias("_first")
     aggs = [first] + ([F.count(F.lit(1)).alias("deliveries")] if with_count else [])
-    out = lines.repartition("line_id").groupBy("line_id").agg(*aggs)
+    out = dealt_by(lines, "line_id").groupBy("line_id").agg(*aggs)
     cols = [F.col("line_id") if c == "line_id" else F.col(f"_first.{c}").alias(c) for c in lines.columns]
     return out.select(*cols, *(["deliveries"] if with_count else []))
 

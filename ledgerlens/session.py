@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: A task that sorts whole revenue lines gets about so many, which take some 150 MB of memory.
+TASK_ROWS = 250_000
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledgerlens") -> SparkSession:
@@ -50,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
+
+
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with equal ``key`` in one task, in as many tasks as the session names or more if these would get too many rows.
+
+    The rows are counted first, so give a table or a few steps on one.
+    """
+    needed = math.ceil(rows.count() / TASK_ROWS)
+    if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(needed, key)
+    return rows.repartition(key)

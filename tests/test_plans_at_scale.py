@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from ledgerlens import session
 from ledgerlens.operators.lines import first_deliveries
 from ledgerlens.operators.quality import redelivery_report
 from ledgerlens.operators.requests import LINES, asked_once, for_each_request, order_counts, sources_of_sets
@@ -64,6 +65,13 @@ def test_first_deliveries_do_not_sort_input_splits(spark, data_root):
     assert dealt_before_aggregating(first_deliveries(revenue_lines(spark, f"{data_root}/sf0.001")))
 
 
+def test_tasks_get_no_more_lines_as_history_grows(spark, data_root, monkeypatch):
+    lines = revenue_lines(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    sizes = [r["count"] for r in first_deliveries(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == lines.select("line_id").distinct().count() > 2000 and max(sizes) < 200
+
+
 def test_redeliveries_are_counted_after_one_exchange(spark, data_root):
     assert dealt_before_aggregating(redelivery_report(revenue_lines(spark, f"{data_root}/sf0.001")))
 
