@@ -16,7 +16,7 @@ from ledgerlens.sources import ingest
 from ledgerlens.sources.parted import PartedTable
 from ledgerlens.sources.tables import read_table, revenue_lines
 from ledgerlens.streaming.feeds import corrections_stream
-from ledgerlens.streaming.landing import ingest_stream
+from ledgerlens.streaming.landing import FirstDeliveryLog, ingest_stream
 
 
 def plan_of(df) -> str:
@@ -72,6 +72,12 @@ def test_tasks_get_no_more_lines_as_history_grows(spark, data_root, monkeypatch)
     assert sum(sizes) == lines.select("line_id").distinct().count() > 2000 and max(sizes) < 200
 
 
+def test_streamed_lines_are_dealt_by_their_number(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    batch = revenue_lines(spark, f"{data_root}/sf0.001")
+    assert "REPARTITION_BY_NUM" in plan_of(FirstDeliveryLog(spark, str(tmp_path / "lines")).new_lines(batch))
+
+
 def test_redeliveries_are_counted_after_one_exchange(spark, data_root):
     assert dealt_before_aggregating(redelivery_report(revenue_lines(spark, f"{data_root}/sf0.001")))
 
