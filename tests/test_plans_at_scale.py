@@ -11,6 +11,7 @@ from ledgerlens.operators.lines import first_deliveries
 from ledgerlens.operators.quality import redelivery_report
 from ledgerlens.operators.requests import LINES, asked_once, for_each_request, order_counts, sources_of_sets
 from ledgerlens.operators.restatement import restatements
+from ledgerlens.plans.lines import correction_impact
 from ledgerlens.plans.requests import replay_answers, rollup_advisor
 from ledgerlens.sources import ingest
 from ledgerlens.sources.parted import PartedTable
@@ -78,6 +79,12 @@ def test_streamed_lines_are_dealt_by_their_number(spark, data_root, tmp_path, mo
     assert "REPARTITION_BY_NUM" in plan_of(FirstDeliveryLog(spark, str(tmp_path / "lines")).new_lines(batch))
 
 
+def test_correction_impact_deals_lines_by_their_number(spark, data_root, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    plan = plan_of(correction_impact(spark, f"{data_root}/sf0.001"))
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_redeliveries_are_counted_after_one_exchange(spark, data_root):
     assert dealt_before_aggregating(redelivery_report(revenue_lines(spark, f"{data_root}/sf0.001")))
 
