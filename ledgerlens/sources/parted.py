@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from ledgerlens.sources.durable import SnapshotTable, _fs
 
 
+#: Parts that get no more rows than this on average may share tasks.
+FEW_ROWS = 10_000
+
+
 class PartedTable:
     """Datasets under ``root`` that share a key and a number of parts.
 
@@ -37,8 +41,11 @@ class PartedTable:
         return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
 
     def dealt(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their ``part``, each part in one task."""
-        return rows.withColumn("part", self.part()).repartition("part")
+        """``rows`` with their ``part``, each part in one task: in one of its own, unless the parts get few rows."""
+        placed = rows.withColumn("part", self.part())
+        if rows.count() > FEW_ROWS * self.parts:
+            return placed.repartitionById(self.parts, "part")
+        return placed.repartition("part")
 
     def versions(self) -> dict[int, int]:
         """The version that each written part is in."""

@@ -13,7 +13,7 @@ from ledgerlens.operators.requests import LINES, asked_once, for_each_request, o
 from ledgerlens.operators.restatement import restatements
 from ledgerlens.plans.lines import correction_impact
 from ledgerlens.plans.requests import replay_answers, rollup_advisor
-from ledgerlens.sources import ingest
+from ledgerlens.sources import ingest, parted
 from ledgerlens.sources.parted import PartedTable
 from ledgerlens.sources.tables import read_table, revenue_lines
 from ledgerlens.streaming.feeds import corrections_stream
@@ -100,6 +100,14 @@ def test_line_store_deals_lines_out_once(spark, data_root, tmp_path):
     assert dealt_before_aggregating(dealt.groupBy("part", "line_id").agg(F.min("sales_rep")))
 
 
+def test_parts_with_many_rows_share_no_task(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(parted, "FEW_ROWS", 10)
+    dealt = parted.PartedTable(spark, str(tmp_path), "line_id", 40).dealt(revenue_lines(spark, f"{data_root}/sf0.001"))
+    merged = dealt.groupBy("part", "line_id").agg(F.min("sales_rep"))
+    assert dealt_before_aggregating(merged)
+    assert merged.groupBy(F.spark_partition_id()).agg(F.count_distinct("part").alias("parts")).where("parts > 1").isEmpty()
+
+
 def test_lines_are_written_with_the_first_corrections(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     query, store = corrections_stream(spark, revenue_lines(spark, folder), f"{folder}/line_corrections.parquet", str(tmp_path))
