@@ -38,6 +38,8 @@ SLICE_BYTES = 2_000_000
 FREQUENT = 1_000_000
 #: An n-gram counts as frequent if so many documents of one batch have it.
 OFTEN = 3
+#: Documents to read again are marked in a map of so many bits. Those that share a bit are read, too, which does no harm.
+MARKS = 1 << 26
 #: Blocks hold about so many sets at most, and sets of about so many n-grams in all.
 BLOCK = 512
 BLOCK_SHINGLES = 1_000_000
@@ -142,14 +144,35 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
         run, "doc_id long, n long, key_1 long, key_2 long, own long, need long, head array<long>"), "shingle-sketches")
 
 
-def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """(node, shingles) of each document of ``docs``."""
+def marks(nodes: DataFrame) -> np.ndarray:
+    """A map of ``MARKS`` bits, in words of 64, where the bit of each ``node`` is set."""
+    found = nodes.select(_mark("node").alias("mark")).groupBy(F.expr("mark div 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(mark % 64 AS INT)))").alias("bits")).toPandas()
+    words = np.zeros(-(-MARKS // 64), np.uint64)
+    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return words
+
+
+def _mark(node: str) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(MARKS))
+
+
+def shingle_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """(node, shingles) of each document of ``docs`` that is among ``nodes``, and of a few others.
+
+    The texts are read where they lie: a join would shuffle all of them to find a few.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(marks(nodes))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            mark = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((sent.value[mark // 64] >> (mark % 64).astype(np.uint64) & np.uint64(1)).astype(bool)))
             for a, b, h, at in _by_slice(batch, words):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), _lists(h, at)], names=["node", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("node"), "text").mapInArrow(run, "node long, shingles array<long>")
+    known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("node"), "text")
+    return known.select("node", "text", _mark("node").alias("mark")).mapInArrow(run, "node long, shingles array<long>")
 
 
 def _enough(shared: Column, n: Column, m: Column, percent: int) -> Column:
@@ -227,8 +250,8 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
     visits = stored(shared.join(matrix, "shingle").groupBy("node", "home").agg(F.count(F.lit(1)).alias("found"), F.first("need").alias("need"))
                     .where("found >= need AND node != home").select("node", "home"), "shingle-visits")
     discard(homes)
-    named = visits.select("node").unionByName(visits.select(F.col("home").alias("node"))).distinct()
-    full = stored(shingle_sets(docs.join(named, docs["doc_id"] == named["node"], "left_semi"), words).dropDuplicates(["node"]), "shingle-sets")
+    named = visits.select("node").unionByName(visits.select(F.col("home").alias("node")))
+    full = stored(shingle_sets(docs, named, words).dropDuplicates(["node"]), "shingle-sets")
     other = full.select(F.col("node").alias("home"), F.col("shingles").alias("typical"))
     both = F.size(F.array_intersect("shingles", "typical"))
     met = stored(visits.join(full, "node").join(other, "home").select(

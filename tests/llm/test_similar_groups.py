@@ -52,3 +52,17 @@ def test_groups_match_all_pairs(spark, monkeypatch, words, percent, block):
 
 def test_no_documents_have_no_groups(spark):
     assert similar.similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_texts_are_not_shuffled_to_find_a_few(spark):
+    docs = spark.createDataFrame([(n, f"text number {n}") for n in range(100)] + [(None, "text")], "doc_id long, text string")
+    sets = similar.shingle_sets(docs, spark.createDataFrame([(3,), (64,)], "node long"), 2)
+    assert "Exchange" not in sets._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.node for r in sets.collect()) == [3, 64]
+
+
+def test_documents_that_share_a_mark_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(similar, "MARKS", 8)
+    rows = families(5)
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, 4, 85)
