@@ -108,18 +108,21 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _tokenizer(sent.value)
-        for batch in batches:
-            rows, texts, held = [], [t or "" for t in batch.column(1).to_pylist()], 0
-            for doc, (doc_id, ids) in enumerate(zip(batch.column(0), tokenizer.encode(texts))):
-                ids += mark
-                n = len(ids) // 4
-                cuts = [0, *range(n - (math.ceil(n / sequence) - 1) * sequence, n + 1, sequence)]
-                rows += [(doc_id.as_py(), k, a, b - a, ids[4 * a : 4 * b], doc) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                held += len(ids)
-                if held > 16_000_000:
-                    yield _pieces_batch(rows, batch.schema.field(0).type)
-                    rows, held = [], 0
-            yield _pieces_batch(rows, batch.schema.field(0).type)
+        try:
+            for batch in batches:
+                rows, texts, held = [], [t or "" for t in batch.column(1).to_pylist()], 0
+                for doc, (doc_id, ids) in enumerate(zip(batch.column(0), tokenizer.encode(texts))):
+                    ids += mark
+                    n = len(ids) // 4
+                    cuts = [0, *range(n - (math.ceil(n / sequence) - 1) * sequence, n + 1, sequence)]
+                    rows += [(doc_id.as_py(), k, a, b - a, ids[4 * a : 4 * b], doc) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                    held += len(ids)
+                    if held > 16_000_000:
+                        yield _pieces_batch(rows, batch.schema.field(0).type)
+                        rows, held = [], 0
+                yield _pieces_batch(rows, batch.schema.field(0).type)
+        finally:
+            tokenizer.words.clear()  # the process goes on to other tasks, which need its memory
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids binary, salt int")

@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -234,3 +235,16 @@ def test_pipeline_operators_take_the_real_tables(spark):
     docs = language.document_languages(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang", "text"), "doc_id")
     judged = docs.where("held_out AND lang IS NOT NULL AND text IS NOT NULL").select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert judged > 0.97
+
+
+def test_no_words_are_kept_after_packing(spark):
+    docs = spark.range(0, 64, 1, 8).selectExpr("id AS doc_id", "concat('some words and number ', id) AS text")
+    assert packing.token_pieces(docs, packing.default_tokenizer()).count() == 64
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        definition = f.read()
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(packing._tokenizer(definition).words)])], names=["words"])
+
+    assert {r.words for r in docs.select("doc_id").mapInArrow(kept, "words long").collect()} == {0}
